@@ -51,7 +51,8 @@ def clean_field(raw: Column) -> Column:
     return F.when(text != "", text)
 
 
-def parse_extract_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_extract_lines(lines: DataFrame, headers: DataFrame | None = None,
+                        keep_headerless: bool = False):
     """(parsed, quarantine) from a table of (file_name, line_no, line).
 
     parsed: one row per valid data line, typed, with `PARSED_COLUMNS`.
@@ -60,11 +61,16 @@ def parse_extract_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields, IncidntNum and PdId are integers, and X and Y are empty or decimal numbers.
     The header side is one row per file holding the position of every known field, so
     binding a data line is a lookup by position.
+
+    `headers` gives the header lines separately (for lines arriving in pieces); with
+    `keep_headerless=True` lines whose file has no header yet are returned as a third
+    table (file_name, line_no, line) instead of being quarantined.
     """
     header = F.transform(split_fields(F.col("line")), clean_field)
     positions = F.struct(*[F.array_position(F.col("header"), F.lit(src)).cast("int").alias(out)
                            for src, out, _ in EXTRACT_FIELDS])
-    headers = (lines.where(F.col("line_no") == 1)
+    header_lines = lines if headers is None else headers
+    headers = (header_lines.where(F.col("line_no") == 1)
                .select("file_name", header.alias("header"))
                .select("file_name", F.size("header").alias("width"), positions.alias("pos")))
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -98,5 +104,10 @@ def parse_extract_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("line_no").cast("int").alias("line_no"),
         *[(F.col(out).cast(typ) if typ != "string" else F.col(out)).alias(out) for _, out, typ in EXTRACT_FIELDS],
     )
+    if keep_headerless:
+        waiting = checked.where(F.col("width").isNull()).select("file_name", "line_no", "line")
+        checked = checked.where(F.col("width").isNotNull())
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    if keep_headerless:
+        return parsed, quarantine, waiting
     return parsed, quarantine
