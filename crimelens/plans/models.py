@@ -14,7 +14,7 @@ from crimelens.operators.versions import current_versions
 from crimelens.plans.tables import Tables, job
 
 ARREST_FEATURES = ["f_category", "f_district", "f_day_of_week", "f_hour", "f_cell"]
-CATEGORY_FEATURES = ["f_hour", "f_weekday", "f_month", "f_district", "f_cell"]
+CATEGORY_FEATURES = ["f_hour", "f_weekday", "f_district"]
 
 
 def _current(t: Tables) -> DataFrame:
@@ -45,8 +45,8 @@ def arrest_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
 def category_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
     """Held-out category probabilities from time and place.
 
-    Multinomial logistic regression on hour, weekday, month, district and map cell,
-    trained on earlier filings: (pd_id, category, predicted_category, p_predicted,
+    Multinomial logistic regression on hour, weekday and district (finer place and
+    month features overfit without improving held-out log loss), trained on earlier filings: (pd_id, category, predicted_category, p_predicted,
     p_actual), the last being the probability given to the true category.
     """
     from pyspark.ml.feature import IndexToString, StringIndexer
@@ -55,7 +55,8 @@ def category_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
     labeler = StringIndexer(inputCol="category", outputCol="label").fit(rows)
     rows = labeler.transform(rows)
     train, test = learning.time_split(rows, train_share=train_share)
-    model = learning.logistic_pipeline(CATEGORY_FEATURES, "label", family="multinomial", max_iter=40).fit(train)
+    model = learning.logistic_pipeline(CATEGORY_FEATURES, "label", family="multinomial", max_iter=40,
+                                       reg=0.1).fit(train)
     scored = model.transform(test)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labeler.labels)
     probs = vector_to_array("probability")
