@@ -9,32 +9,57 @@ from pyspark.sql import functions as F
 NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def connected_cells(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _propagate(labels: DataFrame, offsets) -> DataFrame:
+    """One step: least label among a cell and its neighbours, then the label of the cell it names."""
+    shifted = labels.select("label", F.explode(offsets).alias("o"), "cell_x", "cell_y").select(
+        (F.col("cell_x") + F.col("o.dx")).alias("cell_x"),
+        (F.col("cell_y") + F.col("o.dy")).alias("cell_y"),
+        "label",
+    )
+    spread = (shifted.join(F.broadcast(labels.select("cell_x", "cell_y")), ["cell_x", "cell_y"])
+              .groupBy("cell_x", "cell_y").agg(F.min("label").alias("label")))
+    owner = spread.select((F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("owner"),
+                          F.col("label").alias("owner_label"))
+    return (spread.join(F.broadcast(owner), spread["label"] == owner["owner"], "left")
+            .select("cell_x", "cell_y", F.least("label", F.coalesce("owner_label", "label")).alias("label")))
+
+
+def connected_cells(cells: DataFrame, folder: str | None = None, steps_per_round: int = 1,
+                    max_rounds: int = 10_000) -> DataFrame:
     """(cell_x, cell_y, n, cluster_id, cluster_cells, cluster_n) for cells touching in 8 directions.
 
-    Label propagation: every cell starts with its own id (cell_x * 100 + cell_y) and
-    repeatedly takes the least id among itself and its neighbours, found with an
-    equi-join on shifted cell keys. It stops when no label changes; each round is
-    checkpointed so the lineage stays short.
+    Label propagation with pointer jumping: every cell starts with its own id
+    (cell_x * 100 + cell_y); each step it takes the least label among itself and its
+    neighbours (an equi-join on shifted cell keys) and then the label of the cell that
+    label names. The cells come from a fixed grid (at most one row per grid cell), so the
+    joins broadcast them. A round chains `steps_per_round` steps and is written as a table under
+    `folder` (default: a fresh folder in the shared checkpoint directory), which cuts
+    the lineage and keeps size estimates from compounding; rounds repeat until a
+    round changes no label.
     """
-    from crimelens.workspace import ensure_spark_checkpoint
+    from crimelens.workspace import run_folder
 
     spark = cells.sparkSession
-    ensure_spark_checkpoint(spark)
+    folder = folder or run_folder(spark, "connected_cells")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOUR_OFFSETS])
-    base = cells.select("cell_x", "cell_y", "n")
-    labels = base.select("cell_x", "cell_y", (F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        shifted = labels.select("cell_x", "cell_y", "label", F.explode(offsets).alias("o")).select(
-            (F.col("cell_x") + F.col("o.dx")).alias("cell_x"),
-            (F.col("cell_y") + F.col("o.dy")).alias("cell_y"),
-            "label",
-        )
-        nxt = (shifted.join(labels.select("cell_x", "cell_y"), ["cell_x", "cell_y"])
-               .groupBy("cell_x", "cell_y").agg(F.min("label").alias("label"))).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), ["cell_x", "cell_y"]) \
-            .where(F.col("label") != F.col("old")).limit(1).count()
+    base_path = f"{folder}/cells"
+    cells.select("cell_x", "cell_y", "n").write.parquet(base_path)
+    base = spark.read.parquet(base_path)
+
+    def save(df: DataFrame, round_no: int) -> DataFrame:
+        path = f"{folder}/round={round_no}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    labels = save(base.select("cell_x", "cell_y",
+                              (F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("label")), 0)
+    for round_no in range(1, max_rounds + 1):
+        nxt = labels
+        for _ in range(steps_per_round):
+            nxt = _propagate(nxt, offsets)
+        nxt = save(nxt, round_no)
+        changed = (nxt.join(F.broadcast(labels.withColumnRenamed("label", "old")), ["cell_x", "cell_y"])
+                   .where(F.col("label") != F.col("old")).limit(1).count())
         labels = nxt
         if changed == 0:
             break
