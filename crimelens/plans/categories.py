@@ -62,6 +62,23 @@ def district_crosstab(t: Tables, set_name: str = "CROSSTAB") -> DataFrame:
     return counts.crosstab(inc, "district", "category", t.crosstab(set_name))
 
 
+@job
+def district_crosstab_sql(t: Tables, view: str = "incident_dataset", set_name: str = "CROSSTAB") -> DataFrame:
+    """The district crosstab written in Spark SQL over a temporary view of the incidents.
+
+    The view is replaced if it exists, so the job can be rerun; labels are passed as
+    named SQL parameters, never pasted into the text.
+    """
+    spark = t.spark
+    spark.catalog.dropTempView(view)
+    t.incidents.createOrReplaceTempView(view)
+    labels = t.crosstab(set_name)
+    counters = ", ".join(f"count_if(category = :label{i}) AS `{name}`" for i, (name, _) in enumerate(labels))
+    args = {f"label{i}": label for i, (_, label) in enumerate(labels)}
+    return spark.sql(f"SELECT {counters}, district FROM `{view}` WHERE district IS NOT NULL GROUP BY district",
+                     args=args)
+
+
 @job
 def frequency_tiers(t: Tables, size: int = 10) -> DataFrame:
     return counts.frequency_tiers(t.incidents.select("category"), "category", size)
@@ -139,6 +156,7 @@ SELECT CAST(count_if(category = 'LARCENY/THEFT') AS BIGINT) AS theft,
        district
 FROM incidents WHERE district IS NOT NULL GROUP BY district
 """
+DISTRICT_CROSSTAB_SQL_SQL = DISTRICT_CROSSTAB_SQL
 FREQUENCY_TIERS_SQL = """
 SELECT category, n, CAST(rank AS INTEGER) AS rank, CAST((rank - 1) // 10 + 1 AS INTEGER) AS tier FROM (
   SELECT category, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, category) AS rank

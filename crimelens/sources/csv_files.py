@@ -22,14 +22,17 @@ CSV_COLUMNS = {
 }
 
 
-def read_incident_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_incident_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False) -> DataFrame:
     """Read incident CSV files by header name.
 
     Every field is read as text (so `18:30` stays text and `007` keeps its zeros) and then
-    cast by name; quotes inside a quoted field are doubled. With `infer=True`, columns
-    that are not incident fields keep Spark's inferred types.
+    cast by name; quotes inside a quoted field are doubled, and spaces are kept. With
+    `infer=True`, columns that are not incident fields keep Spark's inferred types;
+    `multi_line=True` allows quoted fields that span lines (each file is then read by
+    one task).
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False)
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=multi_line,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     cols = []
     for name in raw.columns:
         if name in CSV_COLUMNS:

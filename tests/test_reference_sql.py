@@ -17,6 +17,7 @@ PAIRS = {
     "district_category_counts": (categories.district_category_counts, categories.DISTRICT_CATEGORY_COUNTS_SQL),
     "drug_by_district": (categories.drug_by_district, categories.DRUG_BY_DISTRICT_SQL),
     "district_crosstab": (categories.district_crosstab, categories.DISTRICT_CROSSTAB_SQL),
+    "district_crosstab_sql": (categories.district_crosstab_sql, categories.DISTRICT_CROSSTAB_SQL_SQL),
     "frequency_tiers": (categories.frequency_tiers, categories.FREQUENCY_TIERS_SQL),
     "distinct_incidents_by_category": (categories.distinct_incidents_by_category,
                                        categories.DISTINCT_INCIDENTS_BY_CATEGORY_SQL),
