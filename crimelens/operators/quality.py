@@ -43,14 +43,23 @@ def rule_failures(df: DataFrame, rules: list[tuple[str, Column]], keys: Sequence
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """(column_name, rows, nulls, distinct_values) per column, exact, from one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    """(column_name, rows, nulls, distinct_values) per column, exact.
+
+    Each column is profiled by its own branch: a parquet scan of that column alone, a
+    partially aggregated count per value, then one summary row. The branches together
+    read each column once, and no row is duplicated per column as a multi-column
+    `count(DISTINCT ...)` would do.
+    """
+    branches = []
     for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"nn_{c}"), F.count_distinct(F.col(c)).alias(f"dv_{c}")]
-    wide = df.agg(*aggs)
-    stack = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), (F.col("rows") - F.col(f"nn_{c}")).alias("nulls"),
-                 F.col(f"dv_{c}").alias("distinct_values"))
-        for c in df.columns
-    ])
-    return wide.select("rows", F.inline(stack)).select("column_name", "rows", "nulls", "distinct_values")
+        per_value = df.select(F.col(c).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("k"))
+        branches.append(per_value.agg(
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("k"))), F.lit(0)).cast("bigint").alias("nulls"),
+            F.count("v").alias("distinct_values"),
+        ))
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -46,11 +46,13 @@ def changed_records(df: DataFrame, key: str = "pd_id", version: str = "reported_
     return out.select(*cols)
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str = "pd_id", buckets: int = 64) -> None:
-    """Write `df` as parquet hash-partitioned and sorted by `key` into `buckets` files.
+def write_keyed_table(df: DataFrame, path: str, key: str = "pd_id", buckets: int | None = None) -> None:
+    """Write `df` as parquet hash-partitioned and sorted by `key`.
 
     Each output file holds one hash range of keys in key order, so a reader can join or
-    look up by key without re-sorting the whole table.
+    look up by key without re-sorting the whole table. Without `buckets` the file count
+    follows the session's shuffle partitioning (and an aggregate already partitioned by
+    `key` is not shuffled again).
     """
-    (df.repartition(buckets, key).sortWithinPartitions(key)
-       .write.mode("errorifexists").parquet(path))
+    parts = df.repartition(key) if buckets is None else df.repartition(buckets, key)
+    parts.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)

@@ -107,13 +107,13 @@ def top_addresses(t: Tables, k: int = 5) -> DataFrame:
 def offense_pairs(t: Tables) -> DataFrame:
     """(category_a, category_b, incidents): incidents in which two different categories occur.
 
-    (incident, category) pairs are deduplicated first, so an incident contributes at
-    most one row per distinct label whatever its number of rows; pairs are formed from
-    that bounded label set.
+    Each incident's distinct labels are collected with `collect_set`, which deduplicates
+    inside every task before the single shuffle on incident_num, so an incident sends at
+    most one entry per distinct label whatever its number of rows; pairs are formed
+    from that bounded label set.
     """
-    labels = (t.incidents.where(F.col("category").isNotNull())
-              .select("incident_num", "category").distinct())
-    sets = labels.groupBy("incident_num").agg(F.array_sort(F.collect_list("category")).alias("cats"))
+    sets = (t.incidents.where(F.col("category").isNotNull())
+            .groupBy("incident_num").agg(F.array_sort(F.collect_set("category")).alias("cats")))
     n = F.size("cats")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(0), n - 1),

@@ -13,7 +13,7 @@ from crimelens.workspace import run_folder
 
 
 @job
-def current_incidents(t: Tables, path: str | None = None, buckets: int = 64) -> DataFrame:
+def current_incidents(t: Tables, path: str | None = None, buckets: int | None = None) -> DataFrame:
     """The current version of each offense record, written as a pd_id-keyed table and read back.
 
     `path` defaults to a fresh folder under the session's checkpoint directory.

@@ -68,16 +68,21 @@ REPORT_COLUMNS = ("pd_id", "incident_num", "category", "day_of_week", "date_text
 
 
 @job
-def insight_report(t: Tables, path: str | None = None, parallel: int = 4) -> DataFrame:
+def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persist: bool = False) -> DataFrame:
     """Write every report table under `path` and return (table_name, rows, path) per table.
 
-    The incident columns the analyses need are persisted once (memory, spilling to
-    disk) and released at the end, so the source is scanned once for the whole report.
-    A few writes run concurrently so small tables do not leave the cluster idle.
+    By default every analysis scans the parquet source itself: each reads only its own
+    two to four columns with its filters pushed into the scan, which a cached copy
+    would block. `persist=True` keeps the report's columns in executor memory and disk
+    instead, which pays off when the source is slow to read (CSV, remote object store)
+    and the cluster has room for it; it is released at the end. A few writes run
+    concurrently so small tables do not leave the cluster idle.
     """
     spark = t.spark
     path = path or run_folder(spark, "insight_report")
-    narrow = t.incidents.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = t.incidents.select(*REPORT_COLUMNS)
+    if persist:
+        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     tables = t.replace(incidents=narrow, boundaries=t.boundaries)
 
     def write(name: str) -> tuple[str, int, str]:
@@ -89,6 +94,7 @@ def insight_report(t: Tables, path: str | None = None, parallel: int = 4) -> Dat
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             written = list(pool.map(write, REPORT_TABLES))
     finally:
-        narrow.unpersist()
+        if persist:
+            narrow.unpersist()
     summary = spark.createDataFrame(written, "table_name string, rows bigint, path string")
     return summary.orderBy(F.col("table_name"))
