@@ -46,22 +46,25 @@ def connected_cells(cells: DataFrame, folder: str | None = None, steps_per_round
     cells.select("cell_x", "cell_y", "n").write.parquet(base_path)
     base = spark.read.parquet(base_path)
 
+    schema = "cell_x int, cell_y int, label int, moved boolean"
+
     def save(df: DataFrame, round_no: int) -> DataFrame:
         path = f"{folder}/round={round_no}"
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
     labels = save(base.select("cell_x", "cell_y",
-                              (F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("label")), 0)
+                              (F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("label"),
+                              F.lit(True).alias("moved")), 0)
     for round_no in range(1, max_rounds + 1):
-        nxt = labels
+        nxt = labels.select("cell_x", "cell_y", "label")
         for _ in range(steps_per_round):
             nxt = _propagate(nxt, offsets)
-        nxt = save(nxt, round_no)
-        changed = (nxt.join(F.broadcast(labels.withColumnRenamed("label", "old")), ["cell_x", "cell_y"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        old = labels.select("cell_x", "cell_y", F.col("label").alias("old"))
+        nxt = save(nxt.join(F.broadcast(old), ["cell_x", "cell_y"])
+                   .select("cell_x", "cell_y", "label", (F.col("label") != F.col("old")).alias("moved")), round_no)
         labels = nxt
-        if changed == 0:
+        if labels.where("moved").limit(1).count() == 0:
             break
     sized = labels.join(base, ["cell_x", "cell_y"])
     stats = sized.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_cells"), F.sum("n").alias("cluster_n"))
