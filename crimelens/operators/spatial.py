@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from crimelens.functions.geometry import grid_cell, in_viewport
 from crimelens.presets import CELL_SIZE, VIEWPORT
 
-# Index cell size in degrees (about 1 km) and the cap on index rows one polygon layer may produce.
-INDEX_CELL = 0.01
-MAX_INDEX_ROWS = 5_000_000
-# Index tables up to this many rows are broadcast; larger ones join by shuffle on the cell key.
-BROADCAST_INDEX_ROWS = 200_000
+# Index cell size in degrees (about 500 m). Every index row carries its polygon's edges,
+# so the index is sized in edge copies (cells x edges): a layer above MAX_INDEX_EDGES is
+# indexed with coarser cells, and an index up to BROADCAST_INDEX_EDGES is broadcast
+# (about 40 bytes an edge); larger ones join by shuffle on the cell key.
+INDEX_CELL = 0.005
+MAX_INDEX_EDGES = 20_000_000
+BROADCAST_INDEX_EDGES = 2_000_000
 
 
 def density_grid(df: DataFrame, keys=(), bbox=VIEWPORT, cell: float = CELL_SIZE) -> DataFrame:
@@ -85,27 +87,44 @@ def contains(parts: Column, x: Column, y: Column) -> Column:
 
 
 def polygon_index(boundaries: DataFrame, cell: float = INDEX_CELL) -> tuple[DataFrame, int, float]:
-    """Index rows (ix, iy, nhood_id, neighborhood_name, parts): one per index cell a bounding box touches.
-
-    Returns the index, its row count and the cell size used. The count is computed from the bounding boxes
-    before anything is exploded, and a layer that would exceed MAX_INDEX_ROWS is indexed
-    with coarser cells instead.
+    """Index rows (ix, iy, nhood_id, neighborhood_name, parts, boundary): polygons per index cell.
+
+    Every cell a polygon's bounding box touches is classified once. A cell that no edge
+    of the polygon reaches lies wholly inside or wholly outside it, decided by its
+    centre: inside cells are kept with boundary = false (their points match without a
+    test) and outside cells are dropped. Only cells an edge passes through keep
+    boundary = true and test each point. Returns the index, the number of edge copies it
+    may hold before classification and the cell size used; that size is computed from
+    the bounding boxes before anything is exploded, and a layer that would exceed
+    MAX_INDEX_EDGES is indexed with coarser cells instead.
     """
     edges = polygon_edges(boundaries)
     span = (F.floor(F.col("max_x") / cell) - F.floor(F.col("min_x") / cell) + 1) * \
            (F.floor(F.col("max_y") / cell) - F.floor(F.col("min_y") / cell) + 1)
-    rows = edges.select(F.sum(span).alias("rows")).first()["rows"] or 0
-    if rows > MAX_INDEX_ROWS:
-        cell = cell * math.ceil(math.sqrt(rows / MAX_INDEX_ROWS))
+    weight = edges.select(F.sum(span * F.size(F.flatten("parts"))).alias("w")).first()["w"] or 0
+    if weight > MAX_INDEX_EDGES:
+        cell = cell * math.ceil(math.sqrt(weight / MAX_INDEX_EDGES))
         return polygon_index(boundaries, cell)
-    index = edges.select(
+    cells = edges.select(
         F.explode(F.sequence(F.floor(F.col("min_x") / cell).cast("bigint"),
                              F.floor(F.col("max_x") / cell).cast("bigint"))).alias("ix"),
         F.floor(F.col("min_y") / cell).cast("bigint").alias("iy0"),
         F.floor(F.col("max_y") / cell).cast("bigint").alias("iy1"),
         "nhood_id", "neighborhood_name", "parts",
     ).select("ix", F.explode(F.sequence("iy0", "iy1")).alias("iy"), "nhood_id", "neighborhood_name", "parts")
-    return index, int(rows), cell
+    # Cell bounds widened by a hair so floating-point rounding of floor(x / cell) cannot
+    # place a point just outside the box an edge was checked against.
+    pad = cell * 1e-6
+    x0, x1 = F.col("ix") * cell - pad, (F.col("ix") + 1) * cell + pad
+    y0, y1 = F.col("iy") * cell - pad, (F.col("iy") + 1) * cell + pad
+    touched = F.exists(F.flatten("parts"), lambda e: (
+        (F.greatest(e["ax"], e["bx"]) >= x0) & (F.least(e["ax"], e["bx"]) <= x1)
+        & (F.greatest(e["ay"], e["by"]) >= y0) & (F.least(e["ay"], e["by"]) <= y1)))
+    centre = contains(F.col("parts"), (F.col("ix") + 0.5) * cell, (F.col("iy") + 0.5) * cell)
+    index = (cells.withColumns({"boundary": touched, "centre_inside": centre})
+             .where(F.col("boundary") | F.col("centre_inside"))
+             .drop("centre_inside"))
+    return index, int(weight), cell
 
 
 def overlay(points: DataFrame, boundaries: DataFrame, cell: float = INDEX_CELL) -> DataFrame:
@@ -113,10 +132,11 @@ def overlay(points: DataFrame, boundaries: DataFrame, cell: float = INDEX_CELL)
     or once with null nhood_id and neighborhood_name when none does.
 
     `points` must have non-null x and y. The join is an equi-join on the index cell with
-    the exact containment test as its residual condition.
+    the exact containment test as its residual condition, evaluated only in cells a
+    polygon edge passes through.
     """
-    index, rows, cell = polygon_index(boundaries, cell)
-    if rows <= BROADCAST_INDEX_ROWS:
+    index, weight, cell = polygon_index(boundaries, cell)
+    if weight <= BROADCAST_INDEX_EDGES:
         index = F.broadcast(index)
     keyed = points.withColumns({
         "__ix": F.floor(F.col("x") / cell).cast("bigint"),
@@ -124,7 +144,7 @@ def overlay(points: DataFrame, boundaries: DataFrame, cell: float = INDEX_CELL)
     })
     cond = (
         (keyed["__ix"] == index["ix"]) & (keyed["__iy"] == index["iy"])
-        & contains(index["parts"], keyed["x"], keyed["y"])
+        & (~index["boundary"] | contains(index["parts"], keyed["x"], keyed["y"]))
     )
     joined = keyed.join(index, cond, "left")
-    return joined.drop("__ix", "__iy", "ix", "iy", "parts")
+    return joined.drop("__ix", "__iy", "ix", "iy", "parts", "boundary")
