@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Offsets of the eight neighbouring cells and the cell itself.
 NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def _propagate(labels: DataFrame, offsets) -> DataFrame:
-    """One step: least label among a cell and its neighbours, then the label of the cell it names."""
-    shifted = labels.select("label", F.explode(offsets).alias("o"), "cell_x", "cell_y").select(
+def _cell_of(label: Column) -> list[Column]:
+    """The (cell_x, cell_y) a label names: labels are cell ids cell_x * 100 + cell_y."""
+    return [F.floor(label / 100).cast("int"), (label % 100).cast("int")]
+
+
+def _propagate(labels: DataFrame, offsets: Column) -> DataFrame:
+    """One step over a written label table: least label among a cell and its neighbours,
+    then the (previous) label of the cell that label names; `moved` marks changed cells.
+
+    Both lookups join the same broadcast label table on (cell_x, cell_y), so Spark builds
+    the broadcast once and reuses it; the cell's own label arrives through the zero
+    offset, so no further join is needed to tell whether it changed.
+    """
+    table = F.broadcast(labels.select("cell_x", "cell_y", "label"))
+    shifted = labels.select(F.explode(offsets).alias("o"), "cell_x", "cell_y", "label").select(
         (F.col("cell_x") + F.col("o.dx")).alias("cell_x"),
         (F.col("cell_y") + F.col("o.dy")).alias("cell_y"),
-        "label",
-    )
-    spread = (shifted.join(F.broadcast(labels.select("cell_x", "cell_y")), ["cell_x", "cell_y"])
-              .groupBy("cell_x", "cell_y").agg(F.min("label").alias("label")))
-    owner = spread.select((F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("owner"),
-                          F.col("label").alias("owner_label"))
-    return (spread.join(F.broadcast(owner), spread["label"] == owner["owner"], "left")
-            .select("cell_x", "cell_y", F.least("label", F.coalesce("owner_label", "label")).alias("label")))
+        (F.col("o.dx") == 0) & (F.col("o.dy") == 0),
+        F.col("label").alias("seen"),
+    ).toDF("cell_x", "cell_y", "own", "seen")
+    spread = (shifted.join(table.select("cell_x", "cell_y"), ["cell_x", "cell_y"])
+              .groupBy("cell_x", "cell_y")
+              .agg(F.min("seen").alias("spread"), F.max(F.when(F.col("own"), F.col("seen"))).alias("old")))
+    tx, ty = _cell_of(F.col("spread"))
+    owner = table.select(F.col("cell_x").alias("ox"), F.col("cell_y").alias("oy"), F.col("label").alias("jump"))
+    jumped = spread.join(owner, (tx == owner["ox"]) & (ty == owner["oy"]), "left")
+    label = F.least("spread", F.coalesce("jump", "spread"))
+    return jumped.select("cell_x", "cell_y", label.alias("label"), (label != F.col("old")).alias("moved"))
 
 
-def connected_cells(cells: DataFrame, folder: str | None = None, steps_per_round: int = 1,
-                    max_rounds: int = 10_000) -> DataFrame:
+def connected_cells(cells: DataFrame, folder: str | None = None, max_rounds: int = 10_000) -> DataFrame:
     """(cell_x, cell_y, n, cluster_id, cluster_cells, cluster_n) for cells touching in 8 directions.
 
     Label propagation with pointer jumping: every cell starts with its own id
-    (cell_x * 100 + cell_y); each step it takes the least label among itself and its
+    (cell_x * 100 + cell_y); each round it takes the least label among itself and its
     neighbours (an equi-join on shifted cell keys) and then the label of the cell that
     label names. The cells come from a fixed grid (at most one row per grid cell), so the
-    joins broadcast them. A round chains `steps_per_round` steps and is written as a table under
-    `folder` (default: a fresh folder in the shared checkpoint directory), which cuts
-    the lineage and keeps size estimates from compounding; rounds repeat until a
-    round changes no label.
+    joins broadcast them. Each round is written as a table under `folder` (default: a
+    fresh folder in the shared checkpoint directory), which cuts the lineage and keeps
+    size estimates from compounding; rounds repeat until a round changes no label.
     """
     from crimelens.workspace import run_folder
 
@@ -57,13 +70,7 @@ def connected_cells(cells: DataFrame, folder: str | None = None, steps_per_round
                               (F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("label"),
                               F.lit(True).alias("moved")), 0)
     for round_no in range(1, max_rounds + 1):
-        nxt = labels.select("cell_x", "cell_y", "label")
-        for _ in range(steps_per_round):
-            nxt = _propagate(nxt, offsets)
-        old = labels.select("cell_x", "cell_y", F.col("label").alias("old"))
-        nxt = save(nxt.join(F.broadcast(old), ["cell_x", "cell_y"])
-                   .select("cell_x", "cell_y", "label", (F.col("label") != F.col("old")).alias("moved")), round_no)
-        labels = nxt
+        labels = save(_propagate(labels, offsets), round_no)
         if labels.where("moved").limit(1).count() == 0:
             break
     sized = labels.join(base, ["cell_x", "cell_y"])
