@@ -79,9 +79,8 @@ def season_arrest_shares(t: Tables) -> DataFrame:
 
 @job
 def yearly_arrest_rates(t: Tables) -> DataFrame:
-    """(year, rows, arrested, share) per calendar year of the incident date; undated rows excluded."""
-    inc = (t.incidents.select(F.year(parse_date("date_text")).alias("year"), "resolution")
-           .where(F.col("year").isNotNull()))
+    """(year, rows, arrested, share) per calendar year of the incident date; undated rows form the null year."""
+    inc = t.incidents.select(F.year(parse_date("date_text")).alias("year"), "resolution")
     return outcomes.arrest_rates(inc, ["year"])
 
 
@@ -137,5 +136,5 @@ FROM incidents GROUP BY ALL
 YEARLY_ARREST_RATES_SQL = f"""
 SELECT CAST(year({q.INCIDENT_DATE}) AS INTEGER) AS year, count(*) AS rows,
        CAST(count_if({q.IS_ARRESTED}) AS BIGINT) AS arrested, count_if({q.IS_ARRESTED}) / count(*) AS share
-FROM incidents WHERE {q.INCIDENT_DATE} IS NOT NULL GROUP BY ALL
+FROM incidents GROUP BY ALL
 """

@@ -106,17 +106,14 @@ def weekday_vice(t: Tables) -> DataFrame:
 
 @job
 def weekday_hour_counts(t: Tables) -> DataFrame:
-    """(weekday_num, day_of_week, hour, n): heat map of dated, timed incidents by the date's weekday and hour.
+    """(weekday_num, hour, n): heat map of incidents by stored weekday and hour of day.
 
-    The weekday comes from the parsed date (Monday 1 to Sunday 7), not the stored name.
+    weekday_num numbers the stored weekday name Monday first (anything else is 7); a
+    time text that is not H:mm or H:mm:ss gives a null hour, kept as its own cell.
     """
-    d = parse_date("date_text")
-    inc = t.incidents.select(
-        (((F.dayofweek(d) + 5) % 7) + 1).alias("weekday_num"),
-        F.date_format(d, "EEEE").alias("day_of_week"),
-        hour_of("time_text").alias("hour"),
-    ).where(F.col("weekday_num").isNotNull() & F.col("hour").isNotNull())
-    return inc.groupBy("weekday_num", "day_of_week", "hour").agg(F.count(F.lit(1)).alias("n"))
+    inc = t.incidents.select(weekday_number("day_of_week").alias("weekday_num"),
+                             hour_of("time_text").alias("hour"))
+    return frequency(inc, ["weekday_num", "hour"], counted="*")
 
 
 @job
@@ -184,9 +181,8 @@ WEEKDAY_ALCOHOL_SQL = _weekday_sql("ALCOHOL")
 WEEKDAY_VICE_SQL = _weekday_sql("VICE")
 
 WEEKDAY_HOUR_COUNTS_SQL = f"""
-SELECT CAST(isodow({q.INCIDENT_DATE}) AS INTEGER) AS weekday_num, strftime({q.INCIDENT_DATE}, '%A') AS day_of_week,
-       {q.HOUR} AS hour, count(*) AS n
-FROM incidents WHERE {q.INCIDENT_DATE} IS NOT NULL AND {q.HOUR} IS NOT NULL GROUP BY ALL
+SELECT {_WEEKDAY_NUM} AS weekday_num, {q.HOUR} AS hour, count(*) AS n
+FROM incidents GROUP BY ALL
 """
 
 MONTHLY_TREND_SQL = f"""
