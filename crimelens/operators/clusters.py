@@ -2,62 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Offsets of the eight neighbouring cells and the cell itself.
 NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def _cell_of(label: Column) -> list[Column]:
-    """The (cell_x, cell_y) a label names: labels are cell ids cell_x * 100 + cell_y."""
-    return [F.floor(label / 100).cast("int"), (label % 100).cast("int")]
+def _neighbour_edges(cells: DataFrame) -> DataFrame:
+    """(u_x, u_y, v_x, v_y): ordered pairs of distinct cells that touch in 8 directions.
+
+    Each cell is shifted to its eight neighbours and equi-joined back on the shifted key,
+    so the pairs cost at most eight rows per cell.
+    """
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx, dy in NEIGHBOUR_OFFSETS if (dx, dy) != (0, 0)])
+    shifted = cells.select(F.col("cell_x").alias("u_x"), F.col("cell_y").alias("u_y"),
+                           F.explode(offsets).alias("o")).select(
+        "u_x", "u_y", (F.col("u_x") + F.col("o.dx")).alias("v_x"), (F.col("u_y") + F.col("o.dy")).alias("v_y"))
+    targets = cells.select(F.col("cell_x").alias("v_x"), F.col("cell_y").alias("v_y"))
+    return shifted.join(F.broadcast(targets), ["v_x", "v_y"]).select("u_x", "u_y", "v_x", "v_y")
 
 
-def _propagate(labels: DataFrame, offsets: Column) -> DataFrame:
-    """One step over a written label table: least label among a cell and its neighbours,
-    then the (previous) label of the cell that label names; `moved` marks changed cells.
+def _hook(labels: DataFrame, edges: DataFrame, jumps: int) -> DataFrame:
+    """One round: every label group takes the least label across its outgoing edges.
 
-    Both lookups join the same broadcast label table on (cell_x, cell_y), so Spark builds
-    the broadcast once and reuses it; the cell's own label arrives through the zero
-    offset, so no further join is needed to tell whether it changed.
+    The label table is broadcast (one row per cell of a fixed grid) and looked up for
+    both ends of every edge. Grouping by the source label gives, for each label, the
+    least smaller label it touches; the resulting label-to-label map is shortened by
+    `jumps` broadcast lookups so that chains of groups merged in this round collapse at
+    once. A cell's new label is its label's image under the map; `moved` marks changes.
     """
     table = F.broadcast(labels.select("cell_x", "cell_y", "label"))
-    shifted = labels.select(F.explode(offsets).alias("o"), "cell_x", "cell_y", "label").select(
-        (F.col("cell_x") + F.col("o.dx")).alias("cell_x"),
-        (F.col("cell_y") + F.col("o.dy")).alias("cell_y"),
-        (F.col("o.dx") == 0) & (F.col("o.dy") == 0),
-        F.col("label").alias("seen"),
-    ).toDF("cell_x", "cell_y", "own", "seen")
-    spread = (shifted.join(table.select("cell_x", "cell_y"), ["cell_x", "cell_y"])
-              .groupBy("cell_x", "cell_y")
-              .agg(F.min("seen").alias("spread"), F.max(F.when(F.col("own"), F.col("seen"))).alias("old")))
-    tx, ty = _cell_of(F.col("spread"))
-    owner = table.select(F.col("cell_x").alias("ox"), F.col("cell_y").alias("oy"), F.col("label").alias("jump"))
-    jumped = spread.join(owner, (tx == owner["ox"]) & (ty == owner["oy"]), "left")
-    label = F.least("spread", F.coalesce("jump", "spread"))
-    return jumped.select("cell_x", "cell_y", label.alias("label"), (label != F.col("old")).alias("moved"))
-
-
-def connected_cells(cells: DataFrame, folder: str | None = None, max_rounds: int = 10_000) -> DataFrame:
+    at_u = table.select(F.col("cell_x").alias("u_x"), F.col("cell_y").alias("u_y"), F.col("label").alias("lu"))
+    at_v = table.select(F.col("cell_x").alias("v_x"), F.col("cell_y").alias("v_y"), F.col("label").alias("lv"))
+    crossing = (edges.join(at_u, ["u_x", "u_y"]).join(at_v, ["v_x", "v_y"])
+                .where(F.col("lv") < F.col("lu")))
+    hooks = crossing.groupBy("lu").agg(F.min("lv").alias("to")).withColumnRenamed("lu", "label")
+    for _ in range(jumps):
+        step = F.broadcast(hooks.select(F.col("label").alias("to"), F.col("to").alias("next")))
+        hooks = hooks.join(step, "to", "left").select("label", F.least("to", F.coalesce("next", "to")).alias("to"))
+    moved = labels.join(F.broadcast(hooks), "label", "left")
+    return moved.select("cell_x", "cell_y", F.coalesce("to", "label").alias("label"),
+                        F.col("to").isNotNull().alias("moved"))
+
+
+def connected_cells(cells: DataFrame, folder: str | None = None, max_rounds: int = 10_000,
+                    jumps: int = 3) -> DataFrame:
     """(cell_x, cell_y, n, cluster_id, cluster_cells, cluster_n) for cells touching in 8 directions.
 
-    Label propagation with pointer jumping: every cell starts with its own id
-    (cell_x * 100 + cell_y); each round it takes the least label among itself and its
-    neighbours (an equi-join on shifted cell keys) and then the label of the cell that
-    label names. The cells come from a fixed grid (at most one row per grid cell), so the
-    joins broadcast them. Each round is written as a table under `folder` (default: a
-    fresh folder in the shared checkpoint directory), which cuts the lineage and keeps
-    size estimates from compounding; rounds repeat until a round changes no label.
+    Every cell starts with its own id (cell_x * 100 + cell_y) as label. Each round, every
+    group of cells sharing a label hooks onto the least label across the edges leaving
+    the group, so each unfinished group merges with a neighbouring group and the number
+    of rounds grows with the logarithm of the cluster size rather than its diameter.
+    Labels only fall and always name a cell of the same cluster, so they settle on the
+    cluster's least cell id. The cells come from a fixed grid (at most one row per grid
+    cell), so the label table is broadcast. The cells, their edges and each round are
+    written under `folder` (default: a fresh folder in the shared checkpoint directory),
+    which cuts the lineage; rounds repeat until a round moves no label.
     """
     from crimelens.workspace import run_folder
 
     spark = cells.sparkSession
     folder = folder or run_folder(spark, "connected_cells")
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOUR_OFFSETS])
-    base_path = f"{folder}/cells"
+    base_path, edges_path = f"{folder}/cells", f"{folder}/edges"
     cells.select("cell_x", "cell_y", "n").write.parquet(base_path)
     base = spark.read.parquet(base_path)
+    _neighbour_edges(base).write.parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
 
     schema = "cell_x int, cell_y int, label int, moved boolean"
 
@@ -70,7 +82,7 @@ def connected_cells(cells: DataFrame, folder: str | None = None, max_rounds: int
                               (F.col("cell_x") * 100 + F.col("cell_y")).cast("int").alias("label"),
                               F.lit(True).alias("moved")), 0)
     for round_no in range(1, max_rounds + 1):
-        labels = save(_propagate(labels, offsets), round_no)
+        labels = save(_hook(labels, edges, jumps), round_no)
         if labels.where("moved").limit(1).count() == 0:
             break
     sized = labels.join(base, ["cell_x", "cell_y"])

@@ -114,3 +114,35 @@ def test_hotspot_clusters_match_breadth_first_search(spark, mid_dir):
         got = {(r["cell_x"], r["cell_y"]): (r["cluster_id"], r["cluster_cells"], r["cluster_n"])
                for r in maps.hotspot_clusters(Tables(spark, mid_dir), min_count=min_count).collect()}
         assert got == want
+
+
+def _spiral(size):
+    """Cells of a square spiral walked inward from (0, 0), so the least id sits at the outer end."""
+    cells, x, y, dx, dy = [], 0, 0, 1, 0
+    seen = set()
+    for _ in range(size * size):
+        cells.append((x, y))
+        seen.add((x, y))
+        nx, ny = x + dx, y + dy
+        if not (0 <= nx < size and 0 <= ny < size) or (nx, ny) in seen:
+            dx, dy = -dy, dx
+            nx, ny = x + dx, y + dy
+        x, y = nx, ny
+    return cells
+
+
+def test_connected_cells_long_paths_and_isolated_cells(spark):
+    from crimelens.operators.clusters import connected_cells
+
+    # An open spiral (every other ring removed keeps one long path), a snake that winds
+    # up and down so ids do not fall along it, diagonal-only links and single cells.
+    spiral = [c for c in _spiral(9) if max(abs(c[0] - 4), abs(c[1] - 4)) % 2 == 0 or c[0] == 0]
+    snake = [(20 + i // 6, (i % 6) if (i // 6) % 2 == 0 else 5 - (i % 6)) for i in range(30)]
+    diagonal = [(12 + i, 12 + i) for i in range(6)]
+    singles = [(30, 20), (30, 25), (0, 25)]
+    rng = random.Random(7)
+    cells = {c: rng.randint(1, 9) for c in spiral + snake + diagonal + singles}
+    df = spark.createDataFrame([(x, y, n) for (x, y), n in cells.items()], "cell_x int, cell_y int, n bigint")
+    got = {(r["cell_x"], r["cell_y"]): (r["cluster_id"], r["cluster_cells"], r["cluster_n"])
+           for r in connected_cells(df).collect()}
+    assert got == _bfs_clusters(cells)
