@@ -11,9 +11,13 @@ from crimelens.functions.calendar import TIME_PATTERN, parse_date, weekday_name
 from crimelens.functions.geometry import in_viewport
 
 
-def incident_rules(known_categories: Sequence[str]) -> list[tuple[str, Column]]:
-    """(rule, failed) pairs; `failed` is true when the row breaks the rule, never null."""
-    d = parse_date("date_text")
+def incident_rules(known_categories: Sequence[str], date: Column | None = None) -> list[tuple[str, Column]]:
+    """(rule, failed) pairs; `failed` is true when the row breaks the rule, never null.
+
+    `date` is the parsed incident date; pass a column computed once upstream so the
+    date rules share one parse (default: parse `date_text` in each rule).
+    """
+    d = parse_date("date_text") if date is None else date
     t = F.col("time_text")
     return [
         ("category_missing", F.col("category").isNull()),
@@ -38,8 +42,14 @@ def split_by_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[Data
 
 
 def rule_failures(df: DataFrame, rules: list[tuple[str, Column]], keys: Sequence[str]) -> DataFrame:
-    """(keys..., rule): one row per input row and rule it fails, in one scan with no shuffle."""
-    return df.select(*keys, F.explode(failed_rules(df, rules)).alias("rule"))
+    """(keys..., rule): one row per input row and rule it fails, in one scan with no shuffle.
+
+    Every row yields one slot per rule (the rule name when it fails, else null) and the
+    null slots are filtered out, which keeps the scan, explode and filter in one
+    generated-code stage.
+    """
+    slots = F.array(*[F.when(failed, F.lit(name)) for name, failed in rules])
+    return df.select(*keys, F.explode(slots).alias("rule")).where(F.col("rule").isNotNull())
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crimelens.functions.calendar import parse_date
 
 from crimelens.operators import quality
 from crimelens.plans import sql_parts as q
@@ -17,8 +20,10 @@ def validate_incidents(t: Tables) -> DataFrame:
     Use `operators.quality.split_by_rules` with the same rules to pass clean rows on
     unchanged and quarantine the rest.
     """
-    rules = quality.incident_rules(t.labels(*TIERS))
-    return quality.rule_failures(t.incidents, rules, ["pd_id", "reported_at"])
+    inc = t.incidents.select("pd_id", "reported_at", "category", "district", "day_of_week", "time_text", "x", "y",
+                             parse_date("date_text").alias("incident_date"))
+    rules = quality.incident_rules(t.labels(*TIERS), date=F.col("incident_date"))
+    return quality.rule_failures(inc, rules, ["pd_id", "reported_at"])
 
 
 @job
