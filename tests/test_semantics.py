@@ -159,3 +159,25 @@ def test_parts_sum_to_totals_and_crosstab_agrees_with_long_counts(spark, small_d
     long = {r["district"]: r["n"] for r in categories.district_category_counts(spark, small_dir)
             .where("category = 'DRUG/NARCOTIC'").collect()}
     assert all(wide[d] == long.get(d, 0) for d in wide)
+
+
+def test_split_by_rules_passes_clean_rows_unchanged_and_quarantines_the_rest(spark, data_root):
+    import os
+
+    from crimelens.operators import quality
+    from crimelens.plans import quality as quality_plans
+    from crimelens.presets import TIERS
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    rules = quality.incident_rules(t.labels(*TIERS))
+    passed, held = quality.split_by_rules(t.incidents, rules)
+    assert passed.columns == t.incidents.columns
+    assert passed.count() + held.count() == t.incidents.count()
+    assert passed.exceptAll(t.incidents).count() == 0
+    assert held.where(F.size("rules") == 0).count() == 0
+    # The quarantined rows carry exactly the failures the validation report lists.
+    from_held = sorted((r["pd_id"], r["rule"]) for r in
+                       held.select("pd_id", F.explode("rules").alias("rule")).collect())
+    reported = sorted((r["pd_id"], r["rule"]) for r in
+                      quality_plans.validate_incidents(t).select("pd_id", "rule").collect())
+    assert from_held == reported
