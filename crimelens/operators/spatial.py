@@ -76,11 +76,15 @@ def contains(parts: Column, x: Column, y: Column) -> Column:
     """Even-odd containment of (x, y) in any part; holes are rings of their part.
 
     Edge (a, b) is crossed by the ray to +x when a and b lie on opposite sides of y and
-    the crossing lies right of x; the test is written without division.
+    the crossing lies strictly right of x; the test is written without division, so the
+    comparison turns round for downward edges. A point on an edge's crossing is thus
+    never counted as crossing it, whichever way the edge runs.
     """
     def crosses(e):
         straddles = (e["ay"] > y) != (e["by"] > y)
-        right = ((x - e["ax"]) * (e["by"] - e["ay"]) < (e["bx"] - e["ax"]) * (y - e["ay"])) == (e["by"] > e["ay"])
+        lhs = (x - e["ax"]) * (e["by"] - e["ay"])
+        rhs = (e["bx"] - e["ax"]) * (y - e["ay"])
+        right = F.when(e["by"] > e["ay"], lhs < rhs).otherwise(lhs > rhs)
         return straddles & right
 
     return F.exists(parts, lambda edges: F.size(F.filter(edges, crosses)) % 2 == 1)
@@ -93,7 +97,8 @@ def polygon_index(boundaries: DataFrame, cell: float = INDEX_CELL) -> tuple[Data
     of the polygon reaches lies wholly inside or wholly outside it, decided by its
     centre: inside cells are kept with boundary = false (their points match without a
     test) and outside cells are dropped. Only cells an edge passes through keep
-    boundary = true and test each point. Returns the index, the number of edge copies it
+    boundary = true and test each point, against only the edges a ray from the cell can
+    cross. Returns the index, the number of edge copies it
     may hold before classification and the cell size used; that size is computed from
     the bounding boxes before anything is exploded, and a layer that would exceed
     MAX_INDEX_EDGES is indexed with coarser cells instead.
@@ -121,8 +126,17 @@ def polygon_index(boundaries: DataFrame, cell: float = INDEX_CELL) -> tuple[Data
         (F.greatest(e["ax"], e["bx"]) >= x0) & (F.least(e["ax"], e["bx"]) <= x1)
         & (F.greatest(e["ay"], e["by"]) >= y0) & (F.least(e["ay"], e["by"]) <= y1)))
     centre = contains(F.col("parts"), (F.col("ix") + 0.5) * cell, (F.col("iy") + 0.5) * cell)
+    # A ray to +x from a point of the cell can only cross edges that overlap the cell's
+    # y band and reach right of its left side, so boundary cells keep just those edges
+    # and inside cells keep none.
+    def may_cross(e):
+        return ((F.greatest(e["ay"], e["by"]) >= y0) & (F.least(e["ay"], e["by"]) <= y1)
+                & (F.greatest(e["ax"], e["bx"]) >= x0))
+
+    clipped = F.when(F.col("boundary"), F.transform("parts", lambda edges: F.filter(edges, may_cross)))
     index = (cells.withColumns({"boundary": touched, "centre_inside": centre})
              .where(F.col("boundary") | F.col("centre_inside"))
+             .withColumn("parts", clipped)
              .drop("centre_inside"))
     return index, int(weight), cell
 

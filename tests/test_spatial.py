@@ -146,3 +146,31 @@ def test_connected_cells_long_paths_and_isolated_cells(spark):
     got = {(r["cell_x"], r["cell_y"]): (r["cluster_id"], r["cluster_cells"], r["cluster_n"])
            for r in connected_cells(df).collect()}
     assert got == _bfs_clusters(cells)
+
+
+def test_overlay_on_cell_lines_and_vertex_heights(spark, small_dir):
+    """Points on index-cell lines and level with polygon vertices, where edge clipping bites."""
+    feats = [(r["nhood_id"], r["feature"]) for r in
+             spark.read.parquet(os.path.join(small_dir, "neighborhoods.parquet")).collect()]
+    heights = sorted({v[1] for _, f in feats if json.loads(f)["geometry"]
+                      for ring in _rings(json.loads(f)["geometry"]) for v in ring})
+    rng = random.Random(11)
+    cell = spatial.INDEX_CELL
+    pts = []
+    for i, y in enumerate(rng.sample(heights, min(400, len(heights)))):
+        pts.append((2 * i, rng.uniform(-122.52, -122.36), y))
+        pts.append((2 * i + 1, round(rng.uniform(-122.52, -122.36) / cell) * cell, y))
+    for j in range(400):
+        pts.append((10_000 + j, round(rng.uniform(-122.52, -122.36) / cell) * cell,
+                    round(rng.uniform(37.70, 37.83) / cell) * cell))
+    bounds = boundaries_from_features(spark.createDataFrame(feats, "nhood_id bigint, feature string"))
+    got = {}
+    for r in spatial.overlay(spark.createDataFrame(pts, "pid int, x double, y double"), bounds).collect():
+        got.setdefault(r["pid"], []).append(r["nhood_id"])
+    for pid, x, y in pts:
+        assert sorted(n for n in got[pid] if n is not None) == brute_force_owners(feats, x, y), (pid, x, y)
+
+
+def _rings(geom):
+    polys = [geom["coordinates"]] if geom["type"] == "Polygon" else geom["coordinates"]
+    return [ring for rings in polys for ring in rings]
