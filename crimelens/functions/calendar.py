@@ -40,21 +40,35 @@ def strict_date(text: str | Column) -> Column:
     ).otherwise(parsed)
 
 
+def _time_fields(text: str | Column) -> tuple[Column, Column]:
+    """(valid, fields): whether the text reads H:mm or H:mm:ss, and its ':'-separated parts."""
+    t = _col(text)
+    return t.rlike(TIME_PATTERN), F.split(t, ":")
+
+
 def hour_of(text: str | Column) -> Column:
     """Hour 0-23 of an H:mm or H:mm:ss time text, else null."""
-    t = _col(text)
-    return F.when(t.rlike(TIME_PATTERN), F.regexp_extract(t, r"^([0-9]{1,2}):", 1).cast("int"))
+    valid, parts = _time_fields(text)
+    return F.when(valid, F.try_element_at(parts, F.lit(1)).cast("int"))
 
 
 def minute_of(text: str | Column) -> Column:
-    t = _col(text)
-    return F.when(t.rlike(TIME_PATTERN), F.regexp_extract(t, r"^[0-9]{1,2}:([0-9]{2})", 1).cast("int"))
+    valid, parts = _time_fields(text)
+    return F.when(valid, F.try_element_at(parts, F.lit(2)).cast("int"))
 
 
 def second_of(text: str | Column) -> Column:
-    t = _col(text)
-    sec = F.regexp_extract(t, r"^[0-9]{1,2}:[0-9]{2}:([0-9]{2})$", 1)
-    return F.when(t.rlike(TIME_PATTERN), F.when(sec == "", F.lit(0)).otherwise(sec.cast("int")))
+    """Second of the time text, 0 when it has none; null when the text is not a time."""
+    valid, parts = _time_fields(text)
+    return F.when(valid, F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0)))
+
+
+def seconds_of_day(text: str | Column) -> Column:
+    """Seconds since midnight of an H:mm or H:mm:ss time text (one pattern test), else null."""
+    valid, parts = _time_fields(text)
+    h, m = F.try_element_at(parts, F.lit(1)).cast("int"), F.try_element_at(parts, F.lit(2)).cast("int")
+    sec = F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0))
+    return F.when(valid, h * 3600 + m * 60 + sec)
 
 
 def season(date: str | Column, starts: tuple[int, int, int] = SEASON_STARTS) -> Column:

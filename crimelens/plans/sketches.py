@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimelens.functions.calendar import hour_of, minute_of, parse_date, second_of
+from crimelens.functions.calendar import parse_date, seconds_of_day
 from crimelens.operators import sketches
 from crimelens.plans.tables import Tables, job
 
@@ -27,7 +27,7 @@ def approx_heavy_addresses(t: Tables, min_share: float = 0.01) -> DataFrame:
 def approx_report_lag_quantiles(t: Tables, accuracy: int = 100_000) -> DataFrame:
     """(category, p50, p90): estimated median and 90th percentile of filing delay in hours."""
     d = parse_date("date_text")
-    tod = hour_of("time_text") * 3600 + minute_of("time_text") * 60 + second_of("time_text")
+    tod = seconds_of_day("time_text")
     midnight = d.cast("timestamp_ntz")
     inc = (t.incidents.where(F.col("category").isNotNull())
            .select("category", midnight.alias("start"), tod.alias("tod"), "reported_at")
