@@ -36,6 +36,11 @@ EXTRACT_FIELDS = (
 
 PARSED_COLUMNS = ("file_name", "line_no") + tuple(out for _, out, _ in EXTRACT_FIELDS)
 
+# Header rows (one per file, about 100 bytes each) broadcast to the data lines up to this
+# many files; beyond it the join shuffles on file_name and adaptive execution splits a
+# file holding a large share of the lines across tasks.
+MAX_BROADCAST_FILES = 100_000
+
 
 def split_fields(line: Column) -> Column:
     """Array of the raw (still quoted) fields of a well-formed CSV line."""
@@ -60,7 +65,9 @@ def parse_extract_lines(lines: DataFrame, headers: DataFrame | None = None,
     A data line is valid when it is well-formed CSV with exactly its header's number of
     fields, IncidntNum and PdId are integers, and X and Y are empty or decimal numbers.
     The header side is one row per file holding the position of every known field, so
-    binding a data line is a lookup by position.
+    binding a data line is a lookup by position; its rows are counted first and it is
+    broadcast when the count is within MAX_BROADCAST_FILES, so a file holding most of
+    the lines never lands in one task.
 
     `headers` gives the header lines separately (for lines arriving in pieces); with
     `keep_headerless=True` lines whose file has no header yet are returned as a third
@@ -77,6 +84,8 @@ def parse_extract_lines(lines: DataFrame, headers: DataFrame | None = None,
             .select("file_name", "line_no", "line",
                     F.col("line").rlike(WELL_FORMED).alias("well_formed"),
                     F.transform(split_fields(F.col("line")), clean_field).alias("fields")))
+    if headers.count() <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     joined = data.join(headers, "file_name", "left")
     values = [F.when(F.col(f"pos.{out}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos.{out}"))).alias(out)
               for _, out, _ in EXTRACT_FIELDS]
