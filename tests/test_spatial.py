@@ -4,6 +4,8 @@ import json
 import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from crimelens.operators import spatial
@@ -131,9 +133,14 @@ def _spiral(size):
     return cells
 
 
-def test_connected_cells_long_paths_and_isolated_cells(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_connected_cells_long_paths_and_isolated_cells(spark, monkeypatch, broadcast):
+    from crimelens.operators import clusters
     from crimelens.operators.clusters import connected_cells
 
+    if not broadcast:
+        monkeypatch.setattr(clusters, "MAX_BROADCAST_CELLS", 0)
+
     # An open spiral (every other ring removed keeps one long path), a snake that winds
     # up and down so ids do not fall along it, diagonal-only links and single cells.
     spiral = [c for c in _spiral(9) if max(abs(c[0] - 4), abs(c[1] - 4)) % 2 == 0 or c[0] == 0]
