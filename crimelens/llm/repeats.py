@@ -12,14 +12,11 @@ occurs at least as often as its window, while neighbouring windows mostly share
 the sketch holds an eighth of the entries that windows themselves would take.
 
 A null, empty or short text has no window and keeps all of its words. A repeated row
-repeats all windows of its text. Ids should tell rows apart: rows that share an id but not
-a text may keep some words that the other one has once. Null ids count as equal.
+repeats all windows of its text. Rows may share an id, or have none.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -150,7 +147,7 @@ def _windows(batch: pa.RecordBatch, bits: np.ndarray, size: int) -> dict:
             place.append((at - part.bounds[text]).astype(np.int32))
     join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
     return {"a": join(first, np.int64), "b": join(second, np.int32), "k": batch.column(0).take(pa.array(join(row, np.int64))),
-            "at": join(place, np.int32)}
+            "h": batch.column(2).take(pa.array(join(row, np.int64))), "at": join(place, np.int32)}
 
 
 def _kept(batch: pa.RecordBatch, bits: np.ndarray, size: int) -> dict:
@@ -188,13 +185,13 @@ def without_repeats(docs: DataFrame, size: int = WINDOW, key: str = "doc_id", te
     """
     kind = docs.schema[key].dataType.simpleString()
     bits = docs.sparkSession.sparkContext.broadcast(sketch(docs, size, text))
-    rows = [F.col(key).alias("k"), F.col(text).alias("t")]
-    alone = (by_batch(docs, rows, lambda b: _windows(b, bits.value, size), f"a bigint, b int, k {kind}, at int")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("k").alias("k"), F.min("at").alias("at"))
-             .where("n = 1").groupBy("k").agg(F.collect_list("at").alias("alone")))
+    rows = [F.col(key).alias("k"), F.col(text).alias("t"), F.xxhash64(text).alias("h")]
+    alone = (by_batch(docs, rows, lambda b: _windows(b, bits.value, size), f"a bigint, b int, k {kind}, h bigint, at int")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), *(F.min(c).alias(c) for c in ("k", "h", "at")))
+             .where("n = 1").groupBy("k", "h").agg(F.collect_list("at").alias("alone")))
     alone = written(alone, "lone_windows")
     texts = docs.select(*rows)
-    joined = texts.join(alone, texts["k"].eqNullSafe(alone["k"]), "left").select(texts["k"], "t", "alone")
+    joined = texts.join(alone, texts["k"].eqNullSafe(alone["k"]) & (texts["h"] == alone["h"]), "left").select(texts["k"], "t", "alone")
     return (by_batch(joined, [F.col("k"), F.col("t"), F.col("alone")], lambda b: _kept(b, bits.value, size),
                      f"k {kind}, text string, n_words bigint, n_removed bigint")
             .withColumnRenamed("k", key))

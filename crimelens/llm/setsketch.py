@@ -14,7 +14,7 @@ from crimelens.llm import words as w
 BASE = 1.001
 RATE = 20.0
 TOP = 65535
-BLOCK = 1 << 15
+BLOCK = 1 << 12
 
 _rng = np.random.Generator(np.random.PCG64(20))
 _FACTORS = _rng.integers(1 << 31, 1 << 32, 1024, dtype=np.uint32) | np.uint32(1)
@@ -40,30 +40,40 @@ def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(a, b)
 
 
-def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Likeliest Jaccard similarity of each pair of sets, from how many of its registers are greater, less and equal.
+def _likelihood(j, more, less, same, u, v):
+    """Log-likelihood of similarity j, from how many registers are greater, less and equal; u and v: shares of the set sizes."""
+    part = lambda x: -np.log1p(-np.clip(x, 1e-12, 1) * (BASE - 1) / BASE) / np.log(BASE)
+    p, q = part(u - v * j), part(v - u * j)
+    return more * np.log(p) + less * np.log(q) + same * np.log(np.clip(1 - p - q, 1e-12, 1))
 
-    `a` and `b` hold a row of registers for each pair; the set sizes are known exactly.
-    The likelihood is concave in the similarity, so a ternary search finds its top.
-    """
-    more, less = (a > b).sum(axis=1), (a < b).sum(axis=1)
-    same = a.shape[1] - more - less
+
+def _counts(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple:
+    more, less = (a > b).sum(axis=-1), (a < b).sum(axis=-1)
     u = size_a / (size_a + size_b)
-    v = 1 - u
-    part = lambda x: -np.log1p(-np.clip(x, 1e-12, 1) * (BASE - 1) / BASE) / np.log(BASE)
+    return more, less, b.shape[-1] - more - less, u, 1 - u
 
-    def likelihood(j):
-        p, q = part(u - v * j), part(v - u * j)
-        return more * np.log(p) + less * np.log(q) + same * np.log(np.clip(1 - p - q, 1e-12, 1))
 
+def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Likeliest Jaccard similarity of each pair of sets, of which `a` and `b` hold a row of registers.
+
+    The likelihood is concave in the similarity, so a ternary search finds its top.
+    """
+    known = _counts(a, b, size_a, size_b)
+    u, v = known[3:]
     low, high = np.zeros(len(u)), np.minimum(u / v, v / u)
     for _ in range(30):
         third = (high - low) / 3
-        left = likelihood(low + third) < likelihood(high - third)
+        left = _likelihood(low + third, *known) < _likelihood(high - third, *known)
         low, high = np.where(left, low + third, low), np.where(left, high, high - third)
     return (low + high) / 2
 
 
+def reaches(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float) -> np.ndarray:
+    """Whether the estimate is at least `least`: whether the likelihood still rises there."""
+    known = _counts(a, b, size_a, size_b)
+    return _likelihood(least + 1e-4, *known) >= _likelihood(least, *known)
+
+
 def bands(sketch: np.ndarray, rows: int) -> np.ndarray:
     """A 64-bit key for each band of `rows` neighbouring registers; keys of different bands differ."""
     parts = sketch.reshape(-1, rows).astype(np.uint64)

@@ -27,7 +27,7 @@ from crimelens.llm import words as w
 ORDER = 4
 SPAN = 5  # letters a subsequence may stretch over
 DECAY = 0.6  # for each letter that it skips
-BITS = 20
+BITS = 18
 LANDMARKS = 192
 GAPS = [(0, *g) for s in range(ORDER - 1, SPAN) for g in [(*c, s) for c in combinations(range(1, s), ORDER - 2)]]
 
