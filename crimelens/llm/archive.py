@@ -34,6 +34,7 @@ LEAST_REVISIT = 1000  # bytes of a payload from which on it is stored only once
 LEVEL = 3
 GAP = 1 << 16  # bytes between two records that are read over rather than skipped
 READ = 1 << 23  # most bytes in one read, unless a record is larger
+TASK = 1 << 24  # bytes of archives that a task reads; the index itself is too small to tell
 
 INDEX = "file string, offset bigint, length bigint, url string, digest string, id string"
 RECORD = "id string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
@@ -129,7 +130,8 @@ def _read(batches):
 def read_records(index: DataFrame) -> DataFrame:
     """The records that the rows of an index name, with their payloads (null for revisits)."""
     places = index.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(_read, RECORD)
+    size = places.agg(F.sum("length")).first()[0] or 0
+    return places.repartitionByRange(size // TASK + 1, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(_read, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
