@@ -143,9 +143,12 @@ def spans(text: str, weights: np.ndarray | None) -> tuple[list[Span], list[Span]
 
 def fit(docs: DataFrame, examples: int = EXAMPLES, text: str = "text") -> np.ndarray | None:
     """Fit on a hash sample of the texts that hold runs of digits or an at sign, at most `examples`."""
-    may = docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9][ .-]?[0-9][^A-Za-z]{5}|@"))
-    sample = may.select("t", F.xxhash64("t").alias("h")).orderBy("h").limit(examples).select("t")
-    return train([r[0] for r in sample.collect()])
+    rows = docs.select(F.col(text).alias("t")).withColumn("h", F.xxhash64("t"))
+    may = F.col("t").rlike("[0-9][ .-]?[0-9][^A-Za-z]{5}|@")
+    # The hashes are picked first, so that no task sends texts which others then displace.
+    last = rows.where(may).select("h").distinct().orderBy("h").limit(examples).agg(F.max("h")).first()[0]
+    sample = rows.where(F.col("h") <= last).where(may).distinct().orderBy("h") if last is not None else rows.limit(0)
+    return train([r["t"] for r in sample.collect()])
 
 
 def find(docs: DataFrame, weights: np.ndarray | None, key: str = "doc_id", text: str = "text") -> DataFrame:

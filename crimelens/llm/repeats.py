@@ -11,6 +11,10 @@ runs of words in it. Equal windows have equal anchors at equal places, so an anc
 occurs at least as often as its window, while neighbouring windows mostly share one:
 the sketch holds an eighth of the entries that windows themselves would take.
 
+The sketch has one size for all inputs and suits about a billion words. Beyond that more and
+more windows that stand alone look repeated and are grouped, too: results stay exact, while
+the prefilter saves less.
+
 A null, empty or short text has no window and keeps all of its words. A repeated row
 repeats all windows of its text. Rows may share an id, or have none.
 """

@@ -28,7 +28,7 @@ ORDER = 4
 SPAN = 5  # letters a subsequence may stretch over
 DECAY = 0.6  # for each letter that it skips
 BITS = 18
-LANDMARKS = 192
+LANDMARKS = 160
 GAPS = [(0, *g) for s in range(ORDER - 1, SPAN) for g in [(*c, s) for c in combinations(range(1, s), ORDER - 2)]]
 
 _CODES = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 32, (ORDER, 256), dtype=np.uint32)
@@ -149,6 +149,14 @@ def _pick(u: Units, rows: np.ndarray) -> Units:
     return Units(u.text[rows], u.sentence[rows], letters, starts, sizes)
 
 
+def _spelled(u: Units) -> np.ndarray:
+    """A hash of each word's letters."""
+    if not len(u.starts):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(u.letters)) - np.repeat(u.starts, u.sizes)
+    return np.add.reduceat((u.letters.astype(np.uint64) + np.uint64(1)) * w.powers(int(w.BASE), int(u.sizes.max()))[place], u.starts)
+
+
 def _kernel(u: Units, vectors: np.ndarray) -> np.ndarray:
     """Kernel of each word with the landmarks whose subsequence vectors are given by column."""
     out = np.zeros((len(u.starts), vectors.shape[1]), np.float32)
@@ -203,8 +211,7 @@ def train(texts: list[str | None], labels: np.ndarray, clean_weight: float = 1.0
               np.concatenate([u.letters for _, u in parts]), np.concatenate([s + u.starts for s, (_, u) in zip(shift, parts)]),
               np.concatenate([u.sizes for _, u in parts]))
     # Distinct words, and in how many texts of either label each occurs.
-    first = np.add.reduceat((u.letters.astype(np.uint64) + np.uint64(1))
-                            * w.powers(int(w.BASE), int(u.sizes.max()))[np.arange(len(u.letters)) - np.repeat(u.starts, u.sizes)], u.starts)
+    first = np.concatenate([_spelled(u) for _, u in parts])
     _, one, kind = np.unique(first, return_index=True, return_inverse=True)
     pairs = np.unique(kind * len(labels) + u.text)
     bad = labels[pairs % len(labels)] == 1
