@@ -25,11 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm.tables import load
+from crimelens.llm.tables import load, small_batches
 
 SIZE = 1024
 END = 0  # id that ends each document
-ROUND = 1 << 20  # ids that a task holds before it packs them
+ROUND = 1 << 19  # ids that a task holds before it packs them
 # How byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -184,6 +184,7 @@ def packed(docs: DataFrame, vocabulary: str | None = None, size: int = SIZE, key
     side from offset 0 on. All sequences are full but the last few of each task, whose
     sizes are powers of two.
     """
+    small_batches(docs.sparkSession)
     path = vocabulary or default_vocabulary()
     kind = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.llm import segments
-from crimelens.llm.tables import by_batch, load
+from crimelens.llm.tables import by_batch, load, small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"  # before an at sign
@@ -183,6 +183,7 @@ def without_personal_data(docs: DataFrame, weights: np.ndarray | None, text: str
             texts = [t and hide(t, spans(t, shared.value)[1]) for t in batch.column(place).to_pylist()]
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.column(place).type))
 
+    small_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 

@@ -26,6 +26,8 @@ def lattice(atoms: list[str], left: str, right: str, longest: int, features: Cal
     spans, found = [], []
     for i in range(len(atoms)):
         for j in range(i + 1, min(i + longest, len(atoms)) + 1):
+            if j > i + 1 and (atoms[i].isspace() or atoms[j - 1].isspace()):
+                continue
             spans.append((i, j))
             found.append(features("".join(atoms[i:j]), atoms[i - 1] if i else left, atoms[j] if j < len(atoms) else right))
     return Lattice(len(atoms), spans, found)

@@ -157,15 +157,17 @@ def _spelled(u: Units) -> np.ndarray:
     return np.add.reduceat((u.letters.astype(np.uint64) + np.uint64(1)) * w.powers(int(w.BASE), int(u.sizes.max()))[place], u.starts)
 
 
-def _kernel(u: Units, vectors: np.ndarray) -> np.ndarray:
-    """Kernel of each word with the landmarks whose subsequence vectors are given by column."""
+def _kernel(u: Units, slots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Kernel of each word with the landmarks. `slots` gives each hashed subsequence its row of `vectors`, 0 if no landmark has it."""
     out = np.zeros((len(u.starts), vectors.shape[1]), np.float32)
     word = np.repeat(np.arange(len(u.starts)), u.sizes)
     for at, key, decay in subsequences(u):
-        for k in range(0, len(at), 1 << 16):
-            some = slice(k, k + (1 << 16))
+        row = slots[key]
+        at, row = at[row > 0], row[row > 0]
+        for k in range(0, len(at), 1 << 15):
+            some = slice(k, k + (1 << 15))
             heads = np.flatnonzero(np.append(True, np.diff(word[at[some]]) > 0))
-            out[word[at[some]][heads]] += np.add.reduceat(vectors[key[some]], heads, axis=0) * np.float32(decay)
+            out[word[at[some]][heads]] += np.add.reduceat(vectors[row[some]], heads, axis=0) * np.float32(decay)
     return out / norms(u.sizes)[:, None].astype(np.float32)
 
 
@@ -224,12 +226,15 @@ def train(texts: list[str | None], labels: np.ndarray, clean_weight: float = 1.0
     marks = np.unique(np.concatenate((np.argsort(-lean, kind="stable")[:LANDMARKS // 2],
                                       rng.permutation(len(one))[:LANDMARKS // 2])))
     landmark = _pick(vocabulary, marks)
-    vectors = np.zeros((1 << BITS, len(marks)), np.float32)
+    known = np.unique(np.concatenate([key for _, key, _ in subsequences(landmark)]))
+    slots = np.zeros(1 << BITS, np.int32)
+    slots[known] = np.arange(1, len(known) + 1)
+    vectors = np.zeros((len(known) + 1, len(marks)), np.float32)
     word = np.repeat(np.arange(len(marks)), landmark.sizes)
     for at, key, decay in subsequences(landmark):
-        np.add.at(vectors, (key, word[at]), decay)
+        np.add.at(vectors, (slots[key], word[at]), decay)
     vectors /= norms(landmark.sizes).astype(np.float32)
-    values, base = np.linalg.eigh(_kernel(landmark, vectors).astype(float))
+    values, base = np.linalg.eigh(_kernel(landmark, slots, vectors).astype(float))
     good = values > 1e-3 * values.max()
     root = base[:, good] / np.sqrt(values[good])
     current, weights, bias = lean, None, 0.0
@@ -246,10 +251,10 @@ def train(texts: list[str | None], labels: np.ndarray, clean_weight: float = 1.0
         no = np.concatenate((kind[worst[~toxic & (place < 4)]], rng.permutation(np.flatnonzero(n_good))[:4000]))
         rows, count = np.unique(np.concatenate((yes, no + len(one))), return_counts=True)
         sign = np.where(rows < len(one), 1.0, -1.0)
-        x = _kernel(_pick(vocabulary, rows % len(one)), vectors) @ root
+        x = _kernel(_pick(vocabulary, rows % len(one)), slots, vectors) @ root
         fit = _svm(np.column_stack((x, np.ones(len(x)))), sign,
                    count * np.where(sign > 0, 1 / max(1, len(yes)), 1 / len(no)) * 1000)
-        weights, bias = (vectors @ (root @ fit[:-1]).astype(np.float32)), float(fit[-1])
+        weights, bias = (vectors @ (root @ fit[:-1]).astype(np.float32))[slots], float(fit[-1])
         current = margins(vocabulary, weights) + bias
     worst = two_worst(u.text, current[kind], len(labels))
     scale = _logistic(np.column_stack((np.ones(len(worst)), worst.sum(axis=1))), labels, np.where(labels == 1, 1.0, clean_weight))

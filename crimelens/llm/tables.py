@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from crimelens.workspace import run_folder
 
+BATCH = 1000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a fresh shared folder and read it back.
@@ -31,6 +33,7 @@ def by_batch(df: DataFrame, columns: list[Column], fn: Callable[[pa.RecordBatch]
             made = fn(batch)
             yield pa.RecordBatch.from_arrays([_array(made[name]) for name in names], names=names)
 
+    small_batches(df.sparkSession)
     return df.select(*columns).mapInArrow(run, schema)
 
 
@@ -40,8 +43,17 @@ def _array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send long texts to Python `BATCH` rows at a time, unless the session asks for fewer: what executors hold is bounded by it."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    if not 0 < now <= BATCH:
+        spark.conf.set(name, BATCH)
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder laid out as `<folder>/<name>.parquet`."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

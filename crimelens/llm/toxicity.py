@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.llm import string_kernel
-from crimelens.llm.tables import by_batch, is_held_out, load
+from crimelens.llm.tables import by_batch, is_held_out, load, small_batches
 
 THRESHOLD = 0.3
 TOXIC_TEXTS = 1000  # most texts of either label that a model is fitted on
@@ -58,6 +58,7 @@ def without_toxic(docs: DataFrame, model: string_kernel.Model, threshold: float
         for batch in batches:
             yield batch.filter(pa.array(string_kernel.scores(batch.column(place), shared.value) < threshold))
 
+    small_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 
