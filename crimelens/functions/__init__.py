@@ -9,7 +9,7 @@ from crimelens.functions.calendar import (
     hour_of,
     season,
     weekday_number,
-    strict_date,
+    dates_parse,
 )
 from crimelens.functions.outcomes import arrest_status, is_arrested
 from crimelens.functions.geometry import point, in_viewport, grid_cell
@@ -19,7 +19,7 @@ __all__ = [
     "hour_of",
     "season",
     "weekday_number",
-    "strict_date",
+    "dates_parse",
     "arrest_status",
     "is_arrested",
     "point",

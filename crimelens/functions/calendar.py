@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from crimelens.presets import OTHER_WEEKDAY, SEASON_LABELS, SEASON_STARTS, WEEKDAY_NUMBERS
 
 # month/day/year, one- or two-digit month and day, four-digit year
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # H:mm or H:mm:ss, hour 0-23 in one or two digits, minute and second 00-59
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -30,14 +30,11 @@ def parse_date(text: str | Column) -> Column:
     return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "M/d/yyyy"))
 
 
-def strict_date(text: str | Column) -> Column:
-    """Like `parse_date`, but a non-null text that does not parse fails the query."""
+def dates_parse(text: str | Column) -> Column:
+    """True, or an error for a text that is no date. Filter by it: unlike a column, a filter is never pruned."""
     t = _col(text)
-    parsed = parse_date(t)
-    return F.when(
-        t.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable incident date: "), t)).cast("date"),
-    ).otherwise(parsed)
+    return F.when(t.isNotNull() & parse_date(t).isNull(),
+                  F.raise_error(F.concat(F.lit("unparseable incident date: "), t)).cast("boolean")).otherwise(F.lit(True))
 
 
 def _time_fields(text: str | Column) -> tuple[Column, Column]:
@@ -52,17 +49,6 @@ def hour_of(text: str | Column) -> Column:
     return F.when(valid, F.try_element_at(parts, F.lit(1)).cast("int"))
 
 
-def minute_of(text: str | Column) -> Column:
-    valid, parts = _time_fields(text)
-    return F.when(valid, F.try_element_at(parts, F.lit(2)).cast("int"))
-
-
-def second_of(text: str | Column) -> Column:
-    """Second of the time text, 0 when it has none; null when the text is not a time."""
-    valid, parts = _time_fields(text)
-    return F.when(valid, F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0)))
-
-
 def seconds_of_day(text: str | Column) -> Column:
     """Seconds since midnight of an H:mm or H:mm:ss time text (one pattern test), else null."""
     valid, parts = _time_fields(text)

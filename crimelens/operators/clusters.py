@@ -77,7 +77,10 @@ def connected_cells(cells: DataFrame, folder: str | None = None, max_rounds: int
     base_path, edges_path = f"{folder}/cells", f"{folder}/edges"
     cells.select("cell_x", "cell_y", "n").write.parquet(base_path)
     base = spark.read.parquet(base_path)
-    fits = base.count() <= MAX_BROADCAST_CELLS
+    count, low, high = base.agg(F.count(F.lit(1)), F.min("cell_y"), F.max("cell_y")).first()
+    if count and not 0 <= low <= high < 100:
+        raise ValueError("cell ids are cell_x * 100 + cell_y: cell_y must lie between 0 and 99")
+    fits = count <= MAX_BROADCAST_CELLS
     _neighbour_edges(base, fits).write.parquet(edges_path)
     edges = spark.read.parquet(edges_path)
 
@@ -95,6 +98,8 @@ def connected_cells(cells: DataFrame, folder: str | None = None, max_rounds: int
         labels = save(_hook(labels, edges, jumps, fits), round_no)
         if labels.where("moved").limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"cells still move after {max_rounds} rounds")
     sized = labels.join(base, ["cell_x", "cell_y"])
     stats = sized.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_cells"), F.sum("n").alias("cluster_n"))
     return (sized.join(stats, "label")

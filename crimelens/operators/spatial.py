@@ -101,15 +101,21 @@ def polygon_index(boundaries: DataFrame, cell: float = INDEX_CELL) -> tuple[Data
     cross. Returns the index, the number of edge copies it
     may hold before classification and the cell size used; that size is computed from
     the bounding boxes before anything is exploded, and a layer that would exceed
-    MAX_INDEX_EDGES is indexed with coarser cells instead.
+    MAX_INDEX_EDGES is indexed with coarser cells, as long as they lower it.
     """
     edges = polygon_edges(boundaries)
-    span = (F.floor(F.col("max_x") / cell) - F.floor(F.col("min_x") / cell) + 1) * \
-           (F.floor(F.col("max_y") / cell) - F.floor(F.col("min_y") / cell) + 1)
-    weight = edges.select(F.sum(span * F.size(F.flatten("parts"))).alias("w")).first()["w"] or 0
-    if weight > MAX_INDEX_EDGES:
-        cell = cell * math.ceil(math.sqrt(weight / MAX_INDEX_EDGES))
-        return polygon_index(boundaries, cell)
+
+    def copies(size: float) -> int:
+        span = (F.floor(F.col("max_x") / size) - F.floor(F.col("min_x") / size) + 1) * \
+               (F.floor(F.col("max_y") / size) - F.floor(F.col("min_y") / size) + 1)
+        return edges.select(F.sum(span * F.size(F.flatten("parts"))).alias("w")).first()["w"] or 0
+
+    weight = copies(cell)
+    while weight > MAX_INDEX_EDGES:
+        coarser = copies(2 * cell)
+        if coarser >= weight:  # the layer's own edges remain
+            break
+        cell, weight = 2 * cell, coarser
     cells = edges.select(
         F.explode(F.sequence(F.floor(F.col("min_x") / cell).cast("bigint"),
                              F.floor(F.col("max_x") / cell).cast("bigint"))).alias("ix"),

@@ -1,8 +1,8 @@
 """Record versions: current rows, repeated rows and the audit of changed records.
 
 An offense record (pd_id) may be filed several times; the version with the greatest
-reported_at is current. Reductions use `max_by`/`min_by` in a hash aggregate, which
-combines partially on each task before the shuffle, instead of a sort-based window.
+reported_at is current. Nearly every key has one version only, so rows are shuffled by key
+first and reduced once, with a single sort, rather than also before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,19 +17,24 @@ def current_versions(df: DataFrame, key: str = "pd_id", version: str = "reported
     """One row per key: its row with the greatest `version`; file order never matters."""
     others = [c for c in df.columns if c != key]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version))
-    return df.groupBy(key).agg(latest.alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in others])
+    return df.repartition(key).groupBy(key).agg(latest.alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in others])
 
 
-def repeated_rows(df: DataFrame, columns=INCIDENT_COLUMNS) -> DataFrame:
-    """Distinct rows occurring at least twice, nulls equal to nulls, with their number of copies."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+def repeated_rows(df: DataFrame, columns=INCIDENT_COLUMNS, key=("pd_id", "reported_at")) -> DataFrame:
+    """Distinct rows occurring at least twice, nulls equal to nulls, with their number of copies.
+
+    Copies agree in `key`, which is never null: it is counted first, so that only rows
+    whose key occurs again are compared as a whole.
+    """
+    again = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key)
+    return df.join(again, list(key), "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 def changed_records(df: DataFrame, key: str = "pd_id", version: str = "reported_at",
                     watched=("category", "resolution")) -> DataFrame:
     """Records whose watched columns differ (null-safe) between their first and latest versions."""
     payload = F.struct(*[F.col(c) for c in watched])
-    agg = df.groupBy(key).agg(
+    agg = df.repartition(key).groupBy(key).agg(
         F.min(version).alias(f"first_{version}"),
         F.max(version).alias(f"last_{version}"),
         F.min_by(payload, F.col(version)).alias("first"),

@@ -10,7 +10,7 @@ from crimelens.functions.calendar import (
     hour_of,
     parse_date,
     season,
-    strict_date,
+    dates_parse,
     weekday_number,
 )
 from crimelens.operators.counts import frequency, only, time_profile
@@ -32,13 +32,16 @@ def calendar_features(t: Tables) -> DataFrame:
 @job
 def strict_calendar_features(t: Tables) -> DataFrame:
     """As `calendar_features`, but any non-null date text that does not parse fails the query."""
-    return _with_calendar(t.incidents, strict_date("date_text"))
+    return _with_calendar(t.incidents.where(dates_parse("date_text")), parse_date("date_text"))
 
 
 def _profile(t: Tables, part: str, expr, sets: tuple[str, ...] | None) -> DataFrame:
+    """Counts by calendar part and category: seasons and weekdays by frequency, numbers in calendar order."""
     inc = t.incidents.select("category", "date_text", "time_text", "day_of_week")
     cats = t.labels(*sets) if sets else None
-    return time_profile(inc, part, expr, categories=cats).select(part, "category", "n")
+    counted = time_profile(inc, part, expr, categories=cats).select(part, "category", "n")
+    by_count = part in ("season", "day_of_week")
+    return counted.orderBy(*([F.desc("n"), part] if by_count else [part, F.desc("n")]), "category")
 
 
 @job
@@ -90,7 +93,8 @@ def weekday_top(t: Tables) -> DataFrame:
 def _weekday_sets(t: Tables, *sets: str) -> DataFrame:
     inc = only(t.incidents.select("day_of_week", "category"), "category", t.labels(*sets))
     counted = frequency(inc, ["day_of_week", "category"])
-    return counted.select("day_of_week", "category", weekday_number("day_of_week").alias("weekday_num"), "n")
+    return counted.select("day_of_week", "category", weekday_number("day_of_week").alias("weekday_num"),
+                          "n").orderBy("weekday_num", F.desc("n"), "category")
 
 
 @job

@@ -63,14 +63,13 @@ def district_crosstab(t: Tables, set_name: str = "CROSSTAB") -> DataFrame:
 
 
 @job
-def district_crosstab_sql(t: Tables, view: str = "incident_dataset", set_name: str = "CROSSTAB") -> DataFrame:
+def district_crosstab_sql(t: Tables, view: str = "incidents_view", set_name: str = "CROSSTAB") -> DataFrame:
     """The district crosstab written in Spark SQL over a temporary view of the incidents.
 
     The view is replaced if it exists, so the job can be rerun; labels are passed as
     named SQL parameters, never pasted into the text.
     """
     spark = t.spark
-    spark.catalog.dropTempView(view)
     t.incidents.createOrReplaceTempView(view)
     labels = t.crosstab(set_name)
     counters = ", ".join(f"count_if(category = :label{i}) AS `{name}`" for i, (name, _) in enumerate(labels))

@@ -108,8 +108,7 @@ def neighborhood_overlay(t: Tables) -> DataFrame:
 def neighborhood_category_counts(t: Tables) -> DataFrame:
     """(nhood_id, neighborhood_name, category, n) over the point-in-polygon matches."""
     matched = spatial.overlay(_located(t, "category", "x", "y"), t.boundaries)
-    return (matched.groupBy("nhood_id", "category")
-            .agg(F.first("neighborhood_name").alias("neighborhood_name"), F.count(F.lit(1)).alias("n"))
+    return (matched.groupBy("nhood_id", "neighborhood_name", "category").agg(F.count(F.lit(1)).alias("n"))
             .select("nhood_id", "neighborhood_name", "category", "n"))
 
 
@@ -117,9 +116,8 @@ def neighborhood_category_counts(t: Tables) -> DataFrame:
 def neighborhood_arrest_shares(t: Tables) -> DataFrame:
     """(nhood_id, neighborhood_name, rows, arrested, share) per neighborhood, unmatched rows as null."""
     matched = spatial.overlay(_located(t, "resolution", "x", "y"), t.boundaries)
-    return (matched.groupBy("nhood_id")
-            .agg(F.first("neighborhood_name").alias("neighborhood_name"),
-                 F.count(F.lit(1)).alias("rows"),
+    return (matched.groupBy("nhood_id", "neighborhood_name")
+            .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(is_arrested("resolution")).alias("arrested"))
             .withColumn("share", F.col("arrested").cast("double") / F.col("rows")))
 

@@ -12,14 +12,20 @@ from crimelens.operators import learning
 from crimelens.operators.counts import only
 from crimelens.operators.versions import current_versions
 from crimelens.plans.tables import Tables, job
+from crimelens.workspace import run_folder
 
 ARREST_FEATURES = ["f_category", "f_district", "f_day_of_week", "f_hour", "f_cell"]
 CATEGORY_FEATURES = ["f_hour", "f_weekday", "f_district"]
 
 
 def _current(t: Tables) -> DataFrame:
-    """Current record versions: later resolutions replace earlier ones and repeats count once."""
-    return current_versions(t.incidents)
+    """Current record versions: later resolutions replace earlier ones and repeats count once.
+
+    Training reads them many times, so they are reduced once and written without the long texts.
+    """
+    path = run_folder(t.spark, "model_input")
+    current_versions(t.incidents.drop("descript", "address", "incident_num")).write.parquet(path)
+    return t.spark.read.parquet(path)
 
 
 @job

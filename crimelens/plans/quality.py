@@ -11,19 +11,23 @@ from crimelens.operators import quality
 from crimelens.plans import sql_parts as q
 from crimelens.plans.tables import Tables, job
 from crimelens.presets import TIERS
+from crimelens.workspace import run_folder
 
 
 @job
-def validate_incidents(t: Tables) -> DataFrame:
+def validate_incidents(t: Tables, path: str | None = None) -> DataFrame:
     """(pd_id, reported_at, rule): one row per incident row and field rule it fails.
 
-    Use `operators.quality.split_by_rules` with the same rules to pass clean rows on
-    unchanged and quarantine the rest.
+    Rows that fail none are written unchanged to `path`/passed, the others with their
+    `rules` to `path`/quarantined.
     """
-    inc = t.incidents.select("pd_id", "reported_at", "category", "district", "day_of_week", "time_text", "x", "y",
-                             parse_date("date_text").alias("incident_date"))
+    path = path or run_folder(t.spark, "validate_incidents")
+    inc = t.incidents.withColumn("incident_date", parse_date("date_text"))
     rules = quality.incident_rules(t.labels(*TIERS), date=F.col("incident_date"))
-    return quality.rule_failures(inc, rules, ["pd_id", "reported_at"])
+    for name, rows in zip(("passed", "quarantined"), quality.split_by_rules(inc, rules)):
+        rows.drop("incident_date").write.parquet(f"{path}/{name}")
+    failed = t.spark.read.parquet(f"{path}/quarantined")
+    return failed.select("pd_id", "reported_at", F.explode("rules").alias("rule"))
 
 
 @job

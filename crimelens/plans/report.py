@@ -77,10 +77,12 @@ def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persis
     instead, which pays off when the source is slow to read (CSV, remote object store)
     and the cluster has room for it; it is released at the end. A few writes run
     concurrently so small tables do not leave the cluster idle.
+    CSV files carry no filing time; without it, only the count of late reports is left out.
     """
     spark = t.spark
     path = path or run_folder(spark, "insight_report")
-    narrow = t.incidents.select(*REPORT_COLUMNS)
+    narrow = t.incidents.select(*[c for c in REPORT_COLUMNS if c in t.incidents.columns])
+    names = [n for n in REPORT_TABLES if n != "late_report_counts" or "reported_at" in narrow.columns]
     if persist:
         narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     tables = t.replace(incidents=narrow, boundaries=t.boundaries)
@@ -92,7 +94,7 @@ def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persis
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            written = list(pool.map(write, REPORT_TABLES))
+            written = list(pool.map(write, names))
     finally:
         if persist:
             narrow.unpersist()

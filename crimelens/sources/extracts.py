@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted field (quotes doubled inside) or bare text without comma or quote.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
-FIELD_AT = rf'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# A comma and the CSV field after it: double-quoted (quotes doubled inside), or bare text that doesn't begin with a quote.
+FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
@@ -43,8 +41,13 @@ MAX_BROADCAST_FILES = 100_000
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the raw (still quoted) fields of a well-formed CSV line."""
-    return F.regexp_extract_all(line, F.lit(FIELD_AT), 1)
+    """Array of the raw (still quoted) fields of a CSV line."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), 1)
+
+
+def is_well_formed(line: Column) -> Column:
+    """Whether the fields found make up the whole line."""
+    return F.array_join(split_fields(line), ",") == line
 
 
 def clean_field(raw: Column) -> Column:
@@ -82,7 +85,7 @@ def parse_extract_lines(lines: DataFrame, headers: DataFrame | None = None,
                .select("file_name", F.size("header").alias("width"), positions.alias("pos")))
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("file_name", "line_no", "line",
-                    F.col("line").rlike(WELL_FORMED).alias("well_formed"),
+                    is_well_formed(F.col("line")).alias("well_formed"),
                     F.transform(split_fields(F.col("line")), clean_field).alias("fields")))
     if headers.count() <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)

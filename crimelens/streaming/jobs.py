@@ -20,16 +20,23 @@ from crimelens.streaming import versioned
 from crimelens.workspace import run_folder
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+FILES_PER_BATCH = 100
+COMPACT_EVERY = 16  # batches after which the upsert target's changes are merged
+
+
+def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A parquet file stream over the files of `folder` whose names match `pattern`."""
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
-def _source(spark: SparkSession, folder: str, source: str | None, table: str) -> DataFrame:
-    """The table's own file in `folder`, or every parquet file landing in `source`."""
-    return file_stream(spark, source, "*.parquet") if source else file_stream(spark, folder, f"{table}.parquet")
+def _source(spark: SparkSession, folder: str, source: str | None, table: str, files_per_batch: int) -> DataFrame:
+    """The table of that name in `folder`, be it a file or a folder of files, or every parquet file landing in `source`."""
+    own = f"{folder}/{table}.parquet"
+    if source or versioned.is_folder(spark, own):
+        return file_stream(spark, source or own, "*.parquet", files_per_batch)
+    return file_stream(spark, folder, f"{table}.parquet", files_per_batch)
 
 
 def _folders(spark: SparkSession, job: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -81,10 +88,10 @@ def _read_state(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_category_counts(spark: SparkSession, folder: str, output: str | None = None,
                            checkpoint: str | None = None, trigger_once: bool = True,
-                           source: str | None = None) -> DataFrame | StreamingQuery:
+                           source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """Running (category, n) over every streamed row, null category a value."""
     output, checkpoint = _folders(spark, "stream_category_counts", output, checkpoint)
-    rows = _source(spark, folder, source, "incidents").select("category")
+    rows = _source(spark, folder, source, "incidents", files_per_batch).select("category")
     counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     q = _run(counts, _keyed_state_sink(spark, output, ["category"]), checkpoint, "update", trigger_once,
              "stream_category_counts")
@@ -93,10 +100,10 @@ def stream_category_counts(spark: SparkSession, folder: str, output: str | None
 
 def stream_arrest_shares(spark: SparkSession, folder: str, output: str | None = None,
                          checkpoint: str | None = None, trigger_once: bool = True,
-                         source: str | None = None) -> DataFrame | StreamingQuery:
+                         source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """Running (category, rows, arrested, share) over non-null categories."""
     output, checkpoint = _folders(spark, "stream_arrest_shares", output, checkpoint)
-    rows = _source(spark, folder, source, "incidents").select("category", "resolution")
+    rows = _source(spark, folder, source, "incidents", files_per_batch).select("category", "resolution")
     agg = (rows.where(F.col("category").isNotNull()).groupBy("category")
            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_arrested("resolution")).alias("arrested")))
     q = _run(agg, _keyed_state_sink(spark, output, ["category"]), checkpoint, "update", trigger_once,
@@ -108,60 +115,78 @@ def stream_arrest_shares(spark: SparkSession, folder: str, output: str | None =
 
 def stream_daily_district_counts(spark: SparkSession, folder: str, output: str | None = None,
                                  checkpoint: str | None = None, trigger_once: bool = True,
-                                 source: str | None = None, lateness: str = "1 day") -> DataFrame | StreamingQuery:
+                                 source: str | None = None, open_days: int = 1,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """(day, district, n): rows per calendar day of reported_at and district, in daily windows.
 
-    The watermark lets Spark drop a day's state once the stream has moved `lateness`
-    past it; rows arrive in filing order, so none is late by that margin.
+    A day closes once a row has come that is more than `open_days` later, or when a finite
+    stream ends. `output`/closed then holds its counts, and rows that still arrive for it
+    correct them: files may overlap in time, and no row is dropped as late. The counts of
+    all days, a row for each day and district, are carried from batch to batch.
     """
     output, checkpoint = _folders(spark, "stream_daily_district_counts", output, checkpoint)
-    # Watermarks need an instant: read the wall-clock filing time as if it were UTC, so
-    # the one-day windows start at wall-clock midnight whatever the session time zone.
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', reported_at)")
-    rows = (_source(spark, folder, source, "incidents")
-            .select(F.timestamp_micros(micros).alias("event"), F.to_date("reported_at").alias("day"), "district")
-            .withWatermark("event", lateness))
-    agg = (rows.groupBy(F.window("event", "1 day").alias("w"), "day", "district")
-           .agg(F.count(F.lit(1)).alias("n"))
-           .select("day", "district", "n"))
-    q = _run(agg, _keyed_state_sink(spark, output, ["day", "district"]), checkpoint, "update", trigger_once,
-             "stream_daily_district_counts")
-    return _read_state(spark, output) if trigger_once else q
+    rows = _source(spark, folder, source, "incidents", files_per_batch).select("reported_at", "district")
+    schema = "day date, district string, n bigint"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(F.to_date("reported_at").alias("day"), "district").agg(F.count(F.lit(1)).alias("n"))
+        before = versioned.read_snapshot(spark, f"{output}/days", schema, batch_id)
+        both = before.unionByName(new).groupBy("day", "district").agg(F.sum("n").alias("n"))
+        versioned.write_snapshot(both, f"{output}/days", batch_id)
+        days = spark.read.schema(schema).parquet(versioned.version_path(f"{output}/days", batch_id))
+        last = days.agg(F.max("day")).first()[0]
+        versioned.write_snapshot(days.where(F.col("day") < F.date_sub(F.lit(last), open_days)), f"{output}/closed", batch_id)
+
+    q = _run(rows, handle, checkpoint, "append", trigger_once, "stream_daily_district_counts")
+    if not trigger_once:
+        return q
+    last = versioned.latest_before(spark, f"{output}/days")
+    if last is not None:
+        versioned.write_snapshot(versioned.read_snapshot(spark, f"{output}/days", schema), f"{output}/closed", last)
+    return versioned.read_snapshot(spark, f"{output}/closed", schema)
+
+
+def _merged(spark: SparkSession, output: str, schema, batch_id: int | None = None) -> DataFrame:
+    """The upsert target: its last merged state and the changes since, the latest version of each offense winning."""
+    base = versioned.latest_before(spark, f"{output}/merged", batch_id)
+    changes = versioned.read_all_batches(spark, f"{output}/changes", schema, after=base)
+    return current_versions(versioned.read_snapshot(spark, f"{output}/merged", schema, batch_id).unionByName(changes))
 
 
 def merge_incident_updates(spark: SparkSession, folder: str, output: str | None = None,
                            checkpoint: str | None = None, trigger_once: bool = True,
-                           source: str | None = None) -> DataFrame | StreamingQuery:
+                           source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """Upsert streamed record versions into a pd_id-keyed table; an older version never wins.
 
-    Each micro-batch is first reduced to its latest version per pd_id, then merged with
-    the previous snapshot; replaying a batch or rerunning the same input yields the
-    same table.
+    Each micro-batch writes only its own latest versions; every COMPACT_EVERY batches they are
+    merged into the table's last state. Replaying a batch or rerunning the same input
+    yields the same table.
     """
     output, checkpoint = _folders(spark, "merge_incident_updates", output, checkpoint)
-    rows = _source(spark, folder, source, "incidents")
+    rows = _source(spark, folder, source, "incidents", files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = current_versions(batch)
-        current = versioned.read_snapshot(spark, output, latest.schema, batch_id)
-        merged = upsert_by_key(current, latest, ["pd_id"], "reported_at")
-        versioned.write_snapshot(merged.repartition("pd_id"), output, batch_id)
+        versioned.write_snapshot(latest, f"{output}/changes", batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            versioned.write_snapshot(_merged(spark, output, latest.schema, batch_id), f"{output}/merged", batch_id)
 
     q = _run(rows, handle, checkpoint, "append", trigger_once, "merge_incident_updates")
-    return _read_state(spark, output) if trigger_once else q
+    return _merged(spark, output, rows.schema) if trigger_once else q
 
 
 def stream_ingest_extracts(spark: SparkSession, folder: str, output: str | None = None,
                            checkpoint: str | None = None, trigger_once: bool = True,
-                           source: str | None = None) -> DataFrame | StreamingQuery:
+                           source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """Parse extract lines as they arrive; append typed rows and quarantine bad lines.
 
     Header lines are kept in a versioned table; a data line whose file header has not
     arrived yet waits in a pending table and is parsed in the batch that brings it.
     Outputs of batch N go to their own folders, so a replay rewrites rather than repeats.
+    When a finite stream ends, lines still without a header are listed in `output`/headerless.
     """
     output, checkpoint = _folders(spark, "stream_ingest_extracts", output, checkpoint)
-    lines = _source(spark, folder, source, "report_lines")
+    lines = _source(spark, folder, source, "report_lines", files_per_batch)
     line_schema = "file_name string, line_no int, line string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -179,6 +204,10 @@ def stream_ingest_extracts(spark: SparkSession, folder: str, output: str | None
     q = _run(lines, handle, checkpoint, "append", trigger_once, "stream_ingest_extracts")
     if not trigger_once:
         return q
+    last = versioned.latest_before(spark, f"{output}/pending")
+    if last is not None:
+        waiting = versioned.read_snapshot(spark, f"{output}/pending", line_schema).withColumn("reason", F.lit("no header"))
+        versioned.write_snapshot(waiting, f"{output}/headerless", last)
     schema = spark.createDataFrame([], _parsed_schema()).schema
     return versioned.read_all_batches(spark, f"{output}/incidents", schema)
 

@@ -21,6 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the complete snapshots under `path`, ascending."""
     fs, root = _fs(spark, path)
@@ -59,9 +64,9 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, batch_id))
 
 
-def read_all_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Union of every complete per-batch folder (for append-only outputs)."""
-    ids = committed_versions(spark, path)
+def read_all_batches(spark: SparkSession, path: str, schema, after: int | None = None) -> DataFrame:
+    """Union of every complete per-batch folder (for append-only outputs), or of those `after` a batch."""
+    ids = [v for v in committed_versions(spark, path) if after is None or v > after]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[version_path(path, v) for v in ids])

@@ -13,14 +13,14 @@ NAMES = {"IncidntNum": "incident_num", "PdId": "pd_id", "Category": "category",
          "Resolution": "resolution", "Address": "address", "X": "x", "Y": "y"}
 INT = re.compile(r"^[+-]?[0-9]+$")
 DEC = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$")
-WELL = re.compile(r'^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$')
+WELL = re.compile(r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|))*')
 
 
 def brute_force(lines):
     headers = {f: next(csv.reader([l])) for f, n, l in lines if n == 1}
     out = {}
     for f, n, l in lines:
-        if n == 1 or l == "" or f not in headers or not WELL.match(l):
+        if n == 1 or l == "" or f not in headers or not WELL.fullmatch(l):
             continue
         fields = next(csv.reader([l]))
         head = headers[f]
@@ -76,3 +76,14 @@ def test_odd_lines_bind_by_header(spark):
     assert (got[("b.csv", 2)]["pd_id"], got[("b.csv", 2)]["incident_num"]) == (1101, 11)
     bad = {(r["file_name"], r["line_no"]): r["reason"] for r in quarantine.collect()}
     assert bad == {("a.csv", 3): "malformed csv", ("a.csv", 5): "bad X", ("c.csv", 2): "no header"}
+
+
+def test_long_quoted_empty_first_and_stray_quotes(spark):
+    # made-up lines for the test
+    long = "A" * 100_000 + '""' * 20_000
+    rows = [("a.csv", 1, "Category,IncidntNum,PdId,Descript"), ("a.csv", 2, ",7,701,D"), ("a.csv", 3, 'THEFT,8,801,6" PIPE'),
+            ("a.csv", 4, f'THEFT,9,901,"{long}"'), ("a.csv", 5, 'THEFT,10,1001,"D"X'), ("a.csv", 6, ",,,")]
+    parsed, quarantine = parse_extract_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    got = {r["line_no"]: (r["category"], r["pd_id"], r["descript"]) for r in parsed.collect()}
+    assert got == {2: (None, 701, "D"), 3: ("THEFT", 801, '6" PIPE'), 4: ("THEFT", 901, "A" * 100_000 + '"' * 20_000)}
+    assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {5: "malformed csv", 6: "bad IncidntNum"}
