@@ -46,13 +46,22 @@ def logistic_pipeline(columns: list[str], label: str, max_iter: int = 50, reg: f
     return Pipeline(stages=[*stages, lr])
 
 
-def time_split(df: DataFrame, column: str = "reported_at", train_share: float = 0.8,
-               error: float = 0.001) -> tuple[DataFrame, DataFrame]:
-    """(train, test): rows filed before the `train_share` quantile of filing time, and the rest."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {column})")
-    keyed = df.withColumn("__t", micros)
-    cut = keyed.approxQuantile("__t", [train_share], error)[0]
-    return (keyed.where(F.col("__t") < cut).drop("__t"), keyed.where(F.col("__t") >= cut).drop("__t"))
+def time_split(df: DataFrame, column: str = "reported_at", train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """(train, test): rows filed before the day on which `train_share` of all rows is reached, and the rest.
+
+    Counts by day decide, so the cut is the same however the rows are partitioned, and
+    only a row for each day comes to the driver.
+    """
+    day = F.to_date(column)
+    days = df.groupBy(day.alias("day")).count().where("day is not null").orderBy("day").collect()
+    left = train_share * sum(r["count"] for r in days)
+    cut = None
+    for r in days:
+        cut, left = r["day"], left - r["count"]
+        if left <= 0:
+            break
+    before = day < F.lit(cut).cast("date")
+    return df.where(before), df.where(~before)
 
 
 def kmeans_centres(points: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 40) -> DataFrame:
