@@ -8,7 +8,7 @@ aggregation, so a dominant key is combined before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,3 +82,17 @@ def time_profile(df: DataFrame, part: str, part_expr: Column | None = None,
         src = src.withColumns(cols)
     keys = [part, category] + [name for name, _ in extra]
     return frequency(src, keys, counted=part)
+
+
+def counts_by_value(df: DataFrame, alone: Mapping[str, Column], by_category: Mapping[str, Column],
+                    category: str = "category") -> DataFrame:
+    """(analysis, value, category, n): many frequency tables in one scan and one shuffle.
+
+    Each entry names an analysis and what it counts: over all rows (`alone`, its category
+    is null) or within each category. Values become text; n counts values, so a null has 0.
+    """
+    cell = lambda name, value, kind: F.struct(F.lit(name).alias("analysis"), value.cast("string").alias("value"),
+                                              kind.cast("string").alias("category"))
+    cells = [cell(name, value, F.lit(None)) for name, value in alone.items()]
+    cells += [cell(name, value, F.col(category)) for name, value in by_category.items()]
+    return frequency(df.select(F.inline(F.array(*cells))), ["analysis", "value", "category"], counted="value")

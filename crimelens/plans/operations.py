@@ -1,4 +1,8 @@
-"""Tables for running a department: filing delays, staffing hours, period comparisons, the published incident table."""
+"""Tables for running a department.
+
+Filing delays, staffing hours and forecasts, period comparisons, near-repeat burglaries and
+the published incident table.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,8 @@ from pyspark.sql import functions as F
 from crimelens.functions.calendar import hour_of, parse_date, seconds_of_day, weekday_name
 from crimelens.functions.geometry import in_viewport
 from crimelens.functions.outcomes import is_arrested
+from crimelens.operators.forecasts import expected_daily
+from crimelens.operators.near_repeats import near_repeats
 from crimelens.operators.versions import current_versions, write_keyed_table
 from crimelens.plans import sql_parts as q
 from crimelens.plans.tables import Tables, job
@@ -78,6 +84,39 @@ def clean_incidents(t: Tables, path: str | None = None) -> DataFrame:
     return t.spark.read.parquet(path)
 
 
+@job
+def near_repeat_burglaries(t: Tables, label: str = "BURGLARY") -> DataFrame:
+    """(max_metres, max_days, pairs, expected, ratio): do burglaries draw others nearby within weeks?
+
+    Counts current records with a date and a place on the map. An incident counts once,
+    where and when its first such offense was.
+    """
+    current = current_versions(t.incidents.select("pd_id", "reported_at", "incident_num", "category", "date_text", "x", "y"))
+    kept = current.where((F.col("category") == label) & in_viewport()).withColumn("day", parse_date("date_text")).where("day is not null")
+    first = kept.groupBy("incident_num").agg(F.min(F.struct("pd_id", "x", "y", "day")).alias("e"))
+    path = run_folder(t.spark, "near_repeats")
+    first.select("e.x", "e.y", "e.day").write.parquet(path)
+    return near_repeats(t.spark.read.parquet(path)).orderBy("max_metres", "max_days")
+
+
+@job
+def daily_incident_forecast(t: Tables, days: int = 28) -> DataFrame:
+    """(district, day, actual, expected): the last `days` days forecast from what was filed before them.
+
+    A district without earlier records has no forecast.
+    """
+    rows = t.incidents.select("district", parse_date("date_text").alias("day"), "reported_at").where(
+        "day is not null and district is not null")
+    last = rows.agg(F.max("day")).first()[0]
+    start = F.date_sub(F.lit(last).cast("date"), days - 1)
+    known = (F.col("day") < start) & (F.col("reported_at") < start)
+    counted = rows.groupBy("district", "day").agg(F.count(F.lit(1)).alias("actual"), F.count_if(known).alias("known"))
+    past = counted.where("known > 0").select("district", "day", F.col("known").alias("n"))
+    expected = expected_daily(past, start, days)
+    return (expected.join(counted.where(F.col("day") >= start), ["district", "day"], "left")
+            .select("district", "day", F.coalesce("actual", F.lit(0)).alias("actual"), "expected"))
+
+
 DISTRICT_HOUR_ARREST_SHARES_SQL = f"""
 SELECT district, {q.HOUR} AS hour, count(*) AS rows,
        CAST(count_if(resolution IS NULL OR resolution NOT IN ('NONE', 'NOT PROSECUTED')) AS BIGINT) AS arrested,
@@ -111,3 +150,19 @@ SELECT pd_id, incident_num, nullif(upper(trim(category, ' ')), '') AS category,
        strftime({q.INCIDENT_DATE}, '%A') AS weekday,
        CASE WHEN {q.IN_VIEWPORT} THEN x END AS x, CASE WHEN {q.IN_VIEWPORT} THEN y END AS y, reported_at FROM c
 """
+NEAR_REPEAT_BURGLARIES_SQL = f"""
+WITH c AS ({_CURRENT}),
+k AS (SELECT *, {q.INCIDENT_DATE} AS day FROM c WHERE category = 'BURGLARY' AND {q.IN_VIEWPORT} AND {q.INCIDENT_DATE} IS NOT NULL),
+e AS (SELECT incident_num, x, y, day FROM k QUALIFY row_number() OVER (PARTITION BY incident_num ORDER BY pd_id) = 1),
+p AS (SELECT sqrt((88000 * (a.x - b.x)) * (88000 * (a.x - b.x)) + (111000 * (a.y - b.y)) * (111000 * (a.y - b.y))) AS metres,
+             abs(a.day - b.day) AS days FROM e a JOIN e b ON a.incident_num < b.incident_num),
+m AS (SELECT CAST(unnest([100, 200, 300, 400]) AS INTEGER) AS max_metres), d AS (SELECT CAST(unnest([7, 14, 21, 28]) AS INTEGER) AS max_days),
+g AS (SELECT max_metres, max_days,
+             count_if(metres <= max_metres AND (metres > max_metres - 100 OR max_metres = 100)) AS near,
+             count_if(days <= max_days AND (days > max_days - 7 OR max_days = 7)) AS soon,
+             count_if(metres <= max_metres AND (metres > max_metres - 100 OR max_metres = 100)
+                      AND days <= max_days AND (days > max_days - 7 OR max_days = 7)) AS pairs,
+             count(metres) AS total FROM m CROSS JOIN d LEFT JOIN p ON true GROUP BY ALL),
+x AS (SELECT *, CASE WHEN total > 0 THEN CAST(near AS DOUBLE) * soon / total ELSE 0 END AS expected FROM g)
+SELECT max_metres, max_days, CAST(pairs AS BIGINT) AS pairs, expected, CASE WHEN expected > 0 THEN pairs / expected END AS ratio FROM x
+"""

@@ -8,8 +8,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crimelens.functions.calendar import hour_of, parse_date, season, weekday_number
+from crimelens.functions.outcomes import arrest_status
+from crimelens.operators.counts import counts_by_value
 from crimelens.plans import arrests, calendar, categories, maps, sketches
+from crimelens.plans import sql_parts as q
 from crimelens.plans.tables import Tables, job
+from crimelens.sources.extracts import parse_extract_lines
 from crimelens.workspace import run_folder
 
 # Every analysis the report writes, by output table name.
@@ -100,3 +105,52 @@ def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persis
             narrow.unpersist()
     summary = spark.createDataFrame(written, "table_name string, rows bigint, path string")
     return summary.orderBy(F.col("table_name"))
+
+
+@job
+def extract_insight_report(t: Tables, path: str | None = None) -> DataFrame:
+    """(analysis, value, category, n): the report's counts straight from raw extract lines.
+
+    Lines that cannot be read go to `<path>/quarantine` with their file, number and reason.
+    Weekdays (Monday first), months, days and hours come in calendar order, all other
+    values by frequency.
+    """
+    parsed, quarantine = parse_extract_lines(t.report_lines)
+    quarantine.write.mode("errorifexists").parquet(f"{path or run_folder(t.spark, 'extract_report')}/quarantine")
+    day = F.col("day")
+    counted = counts_by_value(
+        parsed.withColumn("day", parse_date("date_text")),
+        alone={"category": F.col("category"), "resolution": F.col("resolution")},
+        by_category={"district": F.col("district"), "weekday": F.col("day_of_week"), "arrest": arrest_status("resolution"),
+                     "month": F.month(day), "day": F.dayofmonth(day), "season": season(day), "hour": hour_of("time_text")})
+    place = (F.when(F.col("analysis") == "weekday", weekday_number("value"))
+             .when(F.col("analysis").isin("month", "day", "hour"), F.col("value").try_cast("int")))
+    return counted.orderBy("analysis", F.asc_nulls_last(place), F.desc("n"), "value", "category")
+
+
+# _FIELDS splits a line at the commas outside quotes; _FIELD is the text under a header's name, null if empty.
+_FIELDS = """regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"][^,]*|)', 1)"""
+_FIELD = """nullif(CASE WHEN f[list_position(h, '{0}')] LIKE '"%' THEN replace(f[list_position(h, '{0}')][2:-2], '""', '"')
+            ELSE f[list_position(h, '{0}')] END, '')"""
+EXTRACT_INSIGHT_REPORT_SQL = f"""
+WITH s AS (SELECT file_name, line_no, line, {_FIELDS} AS f FROM report_lines),
+h AS (SELECT file_name, f AS h FROM s WHERE line_no = 1),
+r AS (SELECT {", ".join(f"{_FIELD.format(src)} AS {name}" for src, name in (
+    ("IncidntNum", "incident_num"), ("PdId", "pd_id"), ("X", "x"), ("Y", "y"), ("Category", "category"), ("Resolution", "resolution"),
+    ("PdDistrict", "district"), ("DayOfWeek", "day_of_week"), ("Date", "date_text"), ("Time", "time_text")))}
+      FROM s JOIN h USING (file_name) WHERE line_no > 1 AND len(f) = len(h) AND array_to_string(f, ',') = line),
+v AS (SELECT *, {q.INCIDENT_DATE} AS day, {q.HOUR} AS hour FROM r
+      WHERE regexp_full_match(incident_num, '[+-]?[0-9]+') AND regexp_full_match(pd_id, '[+-]?[0-9]+')
+        AND (x IS NULL OR regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'))
+        AND (y IS NULL OR regexp_full_match(y, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'))),
+a AS (SELECT 'category' AS analysis, category AS value, NULL AS category FROM v
+      UNION ALL SELECT 'resolution', resolution, NULL FROM v
+      UNION ALL SELECT 'district', district, category FROM v
+      UNION ALL SELECT 'weekday', day_of_week, category FROM v
+      UNION ALL SELECT 'arrest', {q.ARREST_STATUS}, category FROM v
+      UNION ALL SELECT 'month', CAST(month(day) AS VARCHAR), category FROM v
+      UNION ALL SELECT 'day', CAST(day(day) AS VARCHAR), category FROM v
+      UNION ALL SELECT 'season', {q.SEASON_OF.format(d="day")}, category FROM v
+      UNION ALL SELECT 'hour', CAST(hour AS VARCHAR), category FROM v)
+SELECT analysis, value, category, count(value) AS n FROM a GROUP BY ALL
+"""
