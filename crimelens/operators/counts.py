@@ -67,23 +67,6 @@ def frequency_tiers(df: DataFrame, key: str = "category", size: int = 10) -> Dat
     return ranked.withColumn("tier", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
 
 
-def time_profile(df: DataFrame, part: str, part_expr: Column | None = None,
-                 categories: Sequence[str] | None = None, category: str = "category",
-                 extra: Sequence[tuple[str, Column]] = ()) -> DataFrame:
-    """Counts of `part` (a calendar part or stored weekday) by category.
-
-    Filters to `categories` first so the IN list reaches the scan, derives the part,
-    then counts the part column itself: a null part gives n = 0.
-    """
-    src = df if categories is None else only(df, category, categories)
-    cols = {part: part_expr} if part_expr is not None else {}
-    cols.update(dict(extra))
-    if cols:
-        src = src.withColumns(cols)
-    keys = [part, category] + [name for name, _ in extra]
-    return frequency(src, keys, counted=part)
-
-
 def counts_by_value(df: DataFrame, alone: Mapping[str, Column], by_category: Mapping[str, Column],
                     category: str = "category") -> DataFrame:
     """(analysis, value, category, n): many frequency tables in one scan and one shuffle.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crimelens.functions.calendar import parse_date, season
 from crimelens.functions.outcomes import arrest_status
 from crimelens.operators import outcomes
-from crimelens.operators.counts import frequency, only
+from crimelens.operators.counts import frequency
 from crimelens.plans import sql_parts as q
 from crimelens.plans.tables import Tables, job
 
@@ -37,8 +37,7 @@ def arrest_shares(t: Tables, sets: tuple[str, ...] = ()) -> DataFrame:
     The set filter is applied to the category, which is also the window key of the
     totals, so Catalyst pushes it into the scan and totals still cover whole categories.
     """
-    inc = t.incidents if not sets else only(t.incidents, "category", t.labels(*sets))
-    return (outcomes.arrest_shares(inc, "category")
+    return (outcomes.arrest_shares(t.within(t.incidents, *sets), "category")
             .select("category", "arrest_status", "n", "total", "inverse_share", "share")
             .orderBy(F.desc("arrest_status"), F.desc("inverse_share"), "category"))
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crimelens.functions.calendar import (
     calendar_columns,
+    dates_parse,
     hour_of,
     parse_date,
-    season,
-    dates_parse,
     weekday_number,
 )
-from crimelens.operators.counts import frequency, only, time_profile
+from crimelens.operators.counts import counts_by_value, frequency
 from crimelens.plans import sql_parts as q
 from crimelens.plans.tables import Tables, job
 
@@ -35,64 +34,79 @@ def strict_calendar_features(t: Tables) -> DataFrame:
     return _with_calendar(t.incidents.where(dates_parse("date_text")), parse_date("date_text"))
 
 
-def _profile(t: Tables, part: str, expr, sets: tuple[str, ...] | None) -> DataFrame:
+def _parts() -> dict[str, Column]:
+    """Calendar part -> its value, in rows with their incident_date."""
+    made = calendar_columns()
+    return {part: made[part] for part in ("season", "month", "day_of_month", "hour")} | {"day_of_week": F.col("day_of_week")}
+
+
+@job
+def calendar_counts(t: Tables) -> DataFrame:
+    """(analysis, value, category, n): counts by every calendar part and category, from one scan."""
+    return counts_by_value(t.incidents.withColumn("incident_date", parse_date("date_text")), {}, _parts())
+
+
+def _profile(t: Tables, part: str, *sets: str) -> DataFrame:
     """Counts by calendar part and category: seasons and weekdays by frequency, numbers in calendar order."""
-    inc = t.incidents.select("category", "date_text", "time_text", "day_of_week")
-    cats = t.labels(*sets) if sets else None
-    counted = time_profile(inc, part, expr, categories=cats).select(part, "category", "n")
     by_count = part in ("season", "day_of_week")
+    if t.calendar_counts is not None:
+        value = F.col("value") if by_count else F.col("value").cast("int")
+        made = t.calendar_counts.where(F.col("analysis") == part)
+        counted = t.within(made, *sets).select(value.alias(part), "category", "n")
+    else:
+        rows = t.within(t.incidents, *sets).withColumn("incident_date", parse_date("date_text"))
+        counted = frequency(rows.select(_parts()[part].alias(part), "category"), [part, "category"])
     return counted.orderBy(*([F.desc("n"), part] if by_count else [part, F.desc("n")]), "category")
 
 
 @job
 def season_all(t: Tables) -> DataFrame:
-    return _profile(t, "season", season(parse_date("date_text")), None)
+    return _profile(t, "season")
 
 
 @job
 def season_top(t: Tables) -> DataFrame:
-    return _profile(t, "season", season(parse_date("date_text")), ("TIER_1",))
+    return _profile(t, "season", "TIER_1")
 
 
 @job
 def season_rare(t: Tables) -> DataFrame:
-    return _profile(t, "season", season(parse_date("date_text")), ("TIER_4",))
+    return _profile(t, "season", "TIER_4")
 
 
 @job
 def season_vice_alcohol(t: Tables) -> DataFrame:
-    return _profile(t, "season", season(parse_date("date_text")), ("VICE", "ALCOHOL"))
+    return _profile(t, "season", "VICE", "ALCOHOL")
 
 
 @job
 def hour_all(t: Tables) -> DataFrame:
-    return _profile(t, "hour", hour_of("time_text"), None)
+    return _profile(t, "hour")
 
 
 @job
 def hour_top(t: Tables) -> DataFrame:
-    return _profile(t, "hour", hour_of("time_text"), ("TIER_1",))
+    return _profile(t, "hour", "TIER_1")
 
 
 @job
 def month_top(t: Tables) -> DataFrame:
-    return _profile(t, "month", F.month(parse_date("date_text")), ("TIER_1",))
+    return _profile(t, "month", "TIER_1")
 
 
 @job
 def day_of_month_top(t: Tables) -> DataFrame:
-    return _profile(t, "day_of_month", F.dayofmonth(parse_date("date_text")), ("TIER_1",))
+    return _profile(t, "day_of_month", "TIER_1")
 
 
 @job
 def weekday_top(t: Tables) -> DataFrame:
     """(day_of_week, category, n) by stored weekday name for the TIER_1 categories."""
-    return _profile(t, "day_of_week", None, ("TIER_1",))
+    return _profile(t, "day_of_week", "TIER_1")
 
 
-def _weekday_sets(t: Tables, *sets: str) -> DataFrame:
-    inc = only(t.incidents.select("day_of_week", "category"), "category", t.labels(*sets))
-    counted = frequency(inc, ["day_of_week", "category"])
+def _numbered_weekdays(t: Tables, *sets: str) -> DataFrame:
+    counted = _profile(t, "day_of_week", *sets)
     return counted.select("day_of_week", "category", weekday_number("day_of_week").alias("weekday_num"),
                           "n").orderBy("weekday_num", F.desc("n"), "category")
 
@@ -100,12 +114,12 @@ def _weekday_sets(t: Tables, *sets: str) -> DataFrame:
 @job
 def weekday_alcohol(t: Tables) -> DataFrame:
     """(day_of_week, category, weekday_num, n) for the ALCOHOL set; weekday_num orders Monday first."""
-    return _weekday_sets(t, "ALCOHOL")
+    return _numbered_weekdays(t, "ALCOHOL")
 
 
 @job
 def weekday_vice(t: Tables) -> DataFrame:
-    return _weekday_sets(t, "VICE")
+    return _numbered_weekdays(t, "VICE")
 
 
 @job

@@ -76,7 +76,8 @@ REPORT_COLUMNS = ("pd_id", "incident_num", "category", "day_of_week", "date_text
 def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persist: bool = False) -> DataFrame:
     """Write every report table under `path` and return (table_name, rows, path) per table.
 
-    By default every analysis scans the parquet source itself: each reads only its own
+    Everything counted by a calendar part comes from one table made in a single scan. By
+    default every other analysis scans the parquet source itself: each reads only its own
     two to four columns with its filters pushed into the scan, which a cached copy
     would block. `persist=True` keeps the report's columns in executor memory and disk
     instead, which pays off when the source is slow to read (CSV, remote object store)
@@ -90,16 +91,19 @@ def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persis
     names = [n for n in REPORT_TABLES if n != "late_report_counts" or "reported_at" in narrow.columns]
     if persist:
         narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
-    tables = t.replace(incidents=narrow, boundaries=t.boundaries)
+    counts = run_folder(spark, "calendar_counts")
 
-    def write(name: str) -> tuple[str, int, str]:
+    def write(name: str, tables: Tables) -> tuple[str, int, str]:
         out = f"{path}/{name}"
         REPORT_TABLES[name](tables).write.mode("errorifexists").parquet(out)
         return name, spark.read.parquet(out).count(), out
 
     try:
+        tables = t.replace(incidents=narrow, boundaries=t.boundaries)
+        calendar.calendar_counts(tables).write.parquet(counts)
+        tables = tables.replace(calendar_counts=spark.read.parquet(counts))
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            written = list(pool.map(write, names))
+            written = list(pool.map(lambda name: write(name, tables), names))
     finally:
         if persist:
             narrow.unpersist()

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from crimelens.sources.geojson import boundaries_from_features
-from crimelens.sources.tables import category_set, crosstab_columns, read_incidents, read_table
+from crimelens.sources.tables import category_set, crosstab_columns, in_category_sets, read_incidents, read_table
 
 
 class Tables:
@@ -46,8 +46,17 @@ class Tables:
     def boundaries(self) -> DataFrame:
         return self._get("boundaries", lambda: boundaries_from_features(self.neighborhoods))
 
+    @property
+    def calendar_counts(self) -> DataFrame | None:
+        """Counts by calendar part and category, if they were made beforehand."""
+        return self._frames.get("calendar_counts")
+
+    def within(self, df: DataFrame, *set_names: str) -> DataFrame:
+        """Rows of `df` whose category is in the named sets; all rows if none is named."""
+        return in_category_sets(df, self.category_sets, set_names) if set_names else df
+
     def labels(self, *set_names: str) -> list[str]:
-        """Category labels of the named sets, as an IN list."""
+        """Category labels of the named sets, in set order."""
         return category_set(self.category_sets, set_names)
 
     def crosstab(self, set_name: str = "CROSSTAB") -> list[tuple[str, str]]:

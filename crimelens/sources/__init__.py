@@ -3,7 +3,7 @@
 from crimelens.sources.tables import (
     read_table,
     read_incidents,
-    read_category_sets,
+    in_category_sets,
     category_set,
 )
 from crimelens.sources.geojson import boundaries_from_features, read_geojson_file
@@ -13,7 +13,7 @@ from crimelens.sources.extracts import parse_extract_lines
 __all__ = [
     "read_table",
     "read_incidents",
-    "read_category_sets",
+    "in_category_sets",
     "category_set",
     "boundaries_from_features",
     "read_geojson_file",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crimelens.presets import INCIDENT_COLUMNS
 
-# A category set is a short label list; anything longer is not a set definition.
+# Up to this many labels a category set is listed in the query; a longer one is joined.
 MAX_SET_SIZE = 10_000
 
 
@@ -23,16 +23,11 @@ def read_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "incidents").select(*INCIDENT_COLUMNS)
 
 
-def read_category_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "category_sets")
-
-
 def category_set(sets: DataFrame, names: str | Iterable[str]) -> list[str]:
-    """Labels of one or more named sets, in set order.
+    """Labels of one or more named sets, in set order, for use within expressions.
 
-    The sets are a small lookup table; the labels become an IN list that Spark pushes
-    into the incident scan. The size is checked so an oversized table fails loudly
-    instead of flooding the driver.
+    The size is checked so an oversized table fails loudly instead of flooding the driver;
+    to filter rows by sets of any size, use `in_category_sets`.
     """
     wanted = [names] if isinstance(names, str) else list(names)
     rows = (
@@ -52,6 +47,18 @@ def category_set(sets: DataFrame, names: str | Iterable[str]) -> list[str]:
     return labels
 
 
+def in_category_sets(df: DataFrame, sets: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Rows of `df` whose category is exactly a label of the named sets.
+
+    Up to MAX_SET_SIZE labels become a list that is pushed into the scan; more are joined.
+    """
+    labels = sets.where(F.col("set_name").isin(*names) & F.col("category").isNotNull()).select("category").distinct()
+    listed = [r["category"] for r in labels.limit(MAX_SET_SIZE + 1).collect()]
+    if len(listed) > MAX_SET_SIZE:
+        return df.join(labels, "category", "left_semi")
+    return df.where(F.col("category").isin(*listed))
+
+
 def crosstab_columns(sets: DataFrame, set_name: str = "CROSSTAB") -> list[tuple[str, str]]:
     """(column_name, category) pairs of a wide-table set, in position order."""
     rows = (

@@ -24,10 +24,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`, so reruns never collide."""
     return f"{checkpoint_root(spark)}/crimelens/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_spark_checkpoint(spark: SparkSession) -> None:
-    """Point `SparkContext.checkpoint` at the same shared folder (for `DataFrame.checkpoint`)."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/crimelens/rdd-checkpoints")

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crimelens.operators import clusters, spatial
-from crimelens.plans import calendar, maps, quality, records, report
+from crimelens.plans import arrests, calendar, maps, quality, records, report
 from crimelens.plans.tables import Tables
+from crimelens.sources import read_incident_csv, tables
+from crimelens.sources.csv_files import CSV_COLUMNS
 from crimelens.streaming import jobs
 
 
@@ -67,6 +69,14 @@ def test_calendar_order(spark, small_dir):
     assert counts == sorted(counts, reverse=True)
 
 
+def test_long_category_sets_are_joined(spark, small_dir, monkeypatch):
+    want = rows(calendar.season_top(spark, small_dir))
+    monkeypatch.setattr(tables, "MAX_SET_SIZE", 3)
+    joined = calendar.season_top(spark, small_dir)
+    assert "LeftSemi" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert want and rows(joined) == want
+
+
 def test_neighborhood_counts_add_up(spark, small_dir):
     located = maps.neighborhood_overlay(spark, small_dir)
     assert maps.neighborhood_category_counts(spark, small_dir).agg(F.sum("n")).first()[0] == located.count()
@@ -81,7 +91,22 @@ def test_extract_ingestion_writes_all_lines(spark, small_dir, scratch):
 
 
 def test_report_runs_without_filing_time(spark, small_dir, scratch):
-    tables = Tables(spark, small_dir)
-    made = report.insight_report(tables.replace(incidents=tables.incidents.drop("reported_at")), path=f"{scratch}/report")
+    given = Tables(spark, small_dir)
+    made = report.insight_report(given.replace(incidents=given.incidents.drop("reported_at")), path=f"{scratch}/report")
     names = {r["table_name"] for r in made.collect()}
     assert "late_report_counts" not in names and names == set(report.REPORT_TABLES) - {"late_report_counts"}
+
+
+def test_report_of_a_csv_file_equals_the_single_analyses(spark, small_dir, scratch):
+    header = {name: source for source, (name, _) in CSV_COLUMNS.items()}
+    given = Tables(spark, small_dir)
+    (given.incidents.drop("reported_at").withColumnsRenamed(header).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{scratch}/csv"))
+    from_csv = given.replace(incidents=read_incident_csv(spark, f"{scratch}/csv"))
+    report.insight_report(from_csv, path=f"{scratch}/report", persist=True)
+    for analysis in (calendar.season_all, calendar.hour_top, calendar.month_top, calendar.day_of_month_top, calendar.weekday_top,
+                     calendar.weekday_vice, calendar.season_vice_alcohol, arrests.arrest_shares_high, maps.drug_density):
+        written = spark.read.parquet(f"{scratch}/report/{analysis.__name__}")
+        single = analysis(spark, small_dir)
+        assert written.dtypes == single.dtypes and rows(written) == rows(single), analysis.__name__
