@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from crimelens.operators.near_repeats import near_repeats
 from crimelens.plans import operations as ops
 from crimelens.plans import report
 from crimelens.plans.tables import Tables
@@ -75,3 +76,14 @@ def test_extract_report_order_and_quarantine(spark, small_dir, scratch):
     bad = spark.read.parquet(f"{scratch}/report/quarantine")
     assert bad.columns == ["file_name", "line_no", "line", "reason"]
     assert bad.count() + sum(r["n"] for r in made if r["analysis"] == "arrest") == lines
+
+
+def test_near_pairs_meet_by_cell(spark):
+    """Places 250 m apart in a row: each is near the next one only, and no plan compares all with all."""
+    day = dt.date(2015, 3, 1)
+    events = spark.createDataFrame([(-122.4 + i * 250 / 88_000, 37.75, day + dt.timedelta(i % 2 * 10)) for i in range(40)] * 2,
+                                   "x double, y double, day date")
+    made = near_repeats(events)
+    assert "NestedLoop" not in made._jdf.queryExecution().executedPlan().toString()
+    pairs = {(r["max_metres"], r["max_days"]): r["pairs"] for r in made.collect() if r["pairs"]}
+    assert pairs == {(100, 7): 40, (300, 14): 39 * 4}
