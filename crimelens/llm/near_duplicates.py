@@ -177,10 +177,17 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, key:
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of near duplicates, that with the smallest id; rows with a null id stay."""
-    found = groups(docs, key=key, text=text)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_dropped")).distinct()
-    return docs.join(written(dropped, "dropped"), F.col(key) == F.col("_dropped"), "left_anti")
+    """One row of each group of near duplicates, one with the smallest id; rows with a null id stay.
+
+    Rows are numbered and grouped by their numbers, so ids may repeat: of equal rows one
+    stays, and an id's other texts are judged by themselves.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    # Without its text, a row with a null id is a group of its own.
+    found = groups(rows.select("_row", F.when(F.col(key).isNotNull(), F.col(text)).alias("t")), key="_row", text="t")
+    first = F.min(F.struct(F.col(key).alias("id"), "_row"))
+    kept = found.join(rows.select("_row", key), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(written(kept, "kept"), "_row", "left_semi").drop("_row")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

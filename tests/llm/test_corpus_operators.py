@@ -74,6 +74,16 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, empty):
     assert kept.columns == docs.columns and 0 < kept.count() < len(rows)
 
 
+def test_near_duplicates_are_removed_by_row(spark):
+    x, y, z = (" ".join(f"{c}{k}" for k in range(40)) for c in "xyz")
+    rows = [(3, x), (5, x), (5, y), (7, z), (7, z), (7, z + " more"), (8, y + " more"), (9, None), (9, None), (None, x), (None, x)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = collections.Counter(map(tuple, near_duplicates.without_near_duplicates(df).collect()))
+    last = [row for row in kept if row[0] == 7]
+    assert len(last) == 1 and kept.pop(last[0]) == 1
+    assert kept == {(3, x): 1, (5, y): 1, (9, None): 2, (None, x): 2}
+
+
 def test_setsketch_merges_and_estimates():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 2**64, 3000, dtype=np.uint64)
