@@ -34,8 +34,9 @@ PATTERNS = {
 EXAMPLES = 400  # most texts that the field learns from
 LONGEST = 16  # atoms in a span
 BITS = 12
-# A stretch: an e-mail-like word, or digits with what may stand in and around numbers.
-STRETCH = re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}|(?<![0-9A-Za-z])[+(]?[0-9][0-9\x20().+-]{5,255}(?![0-9A-Za-z])")
+# A stretch: an e-mail-like word, or digits with what may stand in and around numbers. It has no greatest
+# length, as a number must not be cut; words are tried from their beginnings only, which takes linear time.
+STRETCH = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]++|(?<![0-9A-Za-z])[+(]?[0-9][0-9\x20().+-]{5,}(?![0-9A-Za-z])")
 ATOM = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 
 Span = tuple[str, int, int]
@@ -100,11 +101,11 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in STRETCH.finditer(text)] if "@" in text or re.search("[0-9]", text) else []
 
 
-def cut(text: str, start: int, end: int) -> tuple[np.ndarray, segments.Lattice]:
-    """Bounds of a stretch's atoms, and its lattice."""
+def cut(text: str, start: int, end: int) -> tuple[np.ndarray, tuple]:
+    """Bounds of a stretch's atoms, and what its lattice is made from."""
     atoms = ATOM.findall(text[start:end])
     bounds = start + np.cumsum([0] + [len(a) for a in atoms])
-    return bounds, segments.lattice(atoms, text[max(0, start - 1):start], text[end:end + 1], LONGEST, features)
+    return bounds, (atoms, text[max(0, start - 1):start], text[end:end + 1], LONGEST, features)
 
 
 def train(texts: list[str | None]) -> np.ndarray | None:
@@ -121,7 +122,7 @@ def train(texts: list[str | None]) -> np.ndarray | None:
             place = {int(b): k for k, b in enumerate(bounds)}
             true = {(place.get(i), place.get(j), 1 + KINDS.index(kind)) for kind, i, j in inside}
             if not any(None in s for s in true):
-                examples.append((x, true))
+                examples.append((segments.lattice(*x), true))
     return segments.train(examples, 1 << BITS, 1 + len(KINDS)) if any(s for _, s in examples) else None
 
 
@@ -134,7 +135,7 @@ def spans(text: str, weights: np.ndarray | None) -> tuple[list[Span], list[Span]
     for start, end in stretches(text):
         if any(s[1] < end and s[2] > start for s in failed):
             bounds, x = cut(text, start, end)
-            for i, j, label in segments.decode(x, weights):
+            for i, j, label in segments.decode(segments.lattices(*x), len(bounds) - 1, weights):
                 span = (KINDS[label - 1], int(bounds[i]), int(bounds[j]))
                 if not any(s[1] < span[2] and s[2] > span[1] for s in base):
                     added.append(span)

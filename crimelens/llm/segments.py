@@ -7,7 +7,7 @@ atoms is scored as a whole by features of its text and its neighbours, segments
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +21,14 @@ class Lattice(NamedTuple):
     features: list[list[int]]
 
 
-def lattice(atoms: list[str], left: str, right: str, longest: int, features: Callable[[str, str, str], list[int]]) -> Lattice:
-    """Segments of up to `longest` atoms; `left` and `right` stand beside the stretch."""
+PART = 1 << 10  # atoms whose segments are in memory together when a stretch is decoded
+
+
+def lattice(atoms: list[str], left: str, right: str, longest: int, features: Callable[[str, str, str], list[int]],
+            first: int = 0, last: int | None = None) -> Lattice:
+    """Segments of up to `longest` atoms; `left` and `right` stand beside the stretch. Only those that start from `first` to before `last`."""
     spans, found = [], []
-    for i in range(len(atoms)):
+    for i in range(first, len(atoms) if last is None else min(last, len(atoms))):
         for j in range(i + 1, min(i + longest, len(atoms)) + 1):
             if j > i + 1 and (atoms[i].isspace() or atoms[j - 1].isspace()):
                 continue
@@ -40,16 +44,22 @@ def _scores(x: Lattice, weights: np.ndarray) -> np.ndarray:
     return out
 
 
-def decode(x: Lattice, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The best cut, as the (start, end, label) of its labelled segments."""
-    scores = _scores(x, weights)
-    best, back = np.full(x.n + 1, -np.inf), [None] * (x.n + 1)
+def lattices(atoms: list[str], left: str, right: str, longest: int, features: Callable[[str, str, str], list[int]]) -> Iterator[Lattice]:
+    """The lattice of a stretch of any length, in parts by where segments start."""
+    for first in range(0, len(atoms), PART):
+        yield lattice(atoms, left, right, longest, features, first, first + PART)
+
+
+def decode(parts: Iterator[Lattice], n: int, weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """The best cut of all `n` atoms, as the (start, end, label) of its labelled segments."""
+    best, back = np.full(n + 1, -np.inf), [None] * (n + 1)
     best[0] = 0.0
-    for (i, j), row in zip(x.spans, scores):  # spans come in order of their starts
-        label = int(row.argmax())
-        if best[i] + row[label] > best[j]:
-            best[j], back[j] = best[i] + row[label], (i, j, label)
-    out, at = [], x.n
+    for x in parts:
+        for (i, j), row in zip(x.spans, _scores(x, weights)):  # spans come in order of their starts
+            label = int(row.argmax())
+            if best[i] + row[label] > best[j]:
+                best[j], back[j] = best[i] + row[label], (i, j, label)
+    out, at = [], n
     while at:
         out.append(back[at])
         at = back[at][0]

@@ -180,6 +180,20 @@ def test_personal_data_spans():
     assert personal_data.spans(long, weights)[1] == []
 
 
+def test_long_lines_of_card_numbers_are_found_whole():
+    """The numbers are made up for the test; they only pass the check digit rule."""
+    rng = random.Random(4)
+    def card():
+        number = "4" + "".join(rng.choice("0123456789") for _ in range(14))
+        number += next(d for d in "0123456789" if personal_data.luhn(number + d))
+        return " ".join(number[k:k + 4] for k in range(0, 16, 4))
+    weights = personal_data.train([f"mail user.{i}@mail.example.com or +1 ({200 + i}) 555-{1000 + i} from 10.{i}.3.4, card {card()} not {10**15 + 7 * i}" for i in range(60)])
+    for n in (60, 200):  # also past the atoms that are decoded at a time
+        cards = [card() for _ in range(n)]
+        line = f"pay {' '.join(cards)} today"
+        assert [(kind, line[i:j]) for kind, i, j in personal_data.spans(line, weights)[1]] == [("card", c) for c in cards]
+
+
 def test_fingerprints_estimate_overlap(docs, rows, empty):
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(docs).collect()}
     same = collections.defaultdict(set)
