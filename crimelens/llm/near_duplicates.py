@@ -14,7 +14,8 @@ Jaccard similarity reaches the threshold; a group is whatever links connect.
 4. The links of all tasks are merged into groups.
 
 With 32 bands of 4 registers, a pair at the threshold of 0.8 misses all common buckets once
-in 20 million times.
+in 20 million times. The registers' likelihood passes over such a pair once in 10 billion
+times, so both together lose it once in 20 million times.
 
 A text with fewer words than a shingle is one shingle itself. Null, empty and blank texts
 have none and stay alone. Repeated rows share a group. Rows with the same id and different
@@ -36,7 +37,7 @@ from crimelens.llm.tables import by_batch, load, written
 SHINGLE = 5
 PERCENT = 80
 BANDS, ROWS = 32, 4
-MARGIN = 0.16
+MARGIN = 0.25
 CHUNK = 1 << 21  # shingles of a pool that go to one task together
 _OTHER = np.uint64(0xA24BAED4963EE407)
 
@@ -97,7 +98,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple]
 
     From each text the search goes on to those it is linked with, and only texts not
     reached yet are compared. Registers tell which of them may be similar enough; the
-    margin below the threshold is over four standard errors of their estimate.
+    margin below the threshold is seven standard errors of their estimate.
     """
     sizes = np.array([len(x) for x in sets])
     registers = np.stack([setsketch.registers(x, BANDS * ROWS) for x in sets])

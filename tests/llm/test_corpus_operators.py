@@ -84,6 +84,12 @@ def test_near_duplicates_are_removed_by_row(spark):
     assert kept == {(3, x): 1, (5, y): 1, (9, None): 2, (None, x): 2}
 
 
+def test_pairs_at_the_threshold_are_linked_whatever_their_registers_say():
+    x = np.random.default_rng(125621).integers(0, 2**64, 10, dtype=np.uint64)  # 81 of 128 registers agree, far fewer than 80 %
+    sets = [np.sort(x[:9]), np.sort(np.delete(x, 8))]
+    assert near_duplicates.linked(np.array([1, 2]), sets, 80) == [(1, 2)]
+
+
 def test_setsketch_merges_and_estimates():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 2**64, 3000, dtype=np.uint64)
