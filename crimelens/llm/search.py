@@ -10,8 +10,8 @@ Queries are sent out in blocks of bounded size; every block meets all candidates
 
 Vectors that are null, or hold a null or non-finite component, take no part. A component
 that a shorter vector lacks counts as 0. Rows that share an id are candidates of their
-own, but one query: the least of their vectors; none of them is compared with it. Null ids
-are no queries. With fewer candidates than asked for, all are returned.
+own, but one query: the least of their vectors; none of them is compared with it. Rows with a null id
+are neither queries nor candidates. With fewer candidates than asked for, all are returned.
 """
 
 from __future__ import annotations
