@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crimelens.workspace import run_folder
 
@@ -25,22 +27,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def by_batch(df: DataFrame, columns: list[Column], fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Rows made from `columns` by `fn`, which turns an Arrow batch into new columns by name."""
-    names = [part.split()[0] for part in schema.split(",")]
+    """Rows made from `columns` by `fn`, which turns an Arrow batch into new columns by name.
+
+    Every column gets the type that `schema` declares, whatever a batch holds of it.
+    """
+    declared = StructType.fromDDL(schema)
+    fields = list(to_arrow_schema(declared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = fn(batch)
-            yield pa.RecordBatch.from_arrays([_array(made[name]) for name in names], names=names)
+            yield pa.RecordBatch.from_arrays([_array(made[f.name], f.type) for f in fields], names=[f.name for f in fields])
 
     small_batches(df.sparkSession)
-    return df.select(*columns).mapInArrow(run, schema)
+    return df.select(*columns).mapInArrow(run, declared)
 
 
-def _array(values) -> pa.Array:
+def _array(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
-        return values.combine_chunks()
-    return values if isinstance(values, pa.Array) else pa.array(values)
+        values = values.combine_chunks()
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
 def small_batches(spark: SparkSession) -> None:
