@@ -10,7 +10,8 @@ admits. The passes end when nothing frequent is missing from the proposal, so th
 does not depend on the sample.
 
 Tasks look proposed phrases up in a bitmap of bounded size. Phrases that share a bit only let a
-few more be counted.
+few more be counted. Until the frequent ones are known, phrases travel as hashes; a last pass
+spells those out and counts them by their words.
 
 Texts are cut into pieces at punctuation and line ends, and phrases stay within a piece. Null and
 empty texts have no words; a null language is `und`. Repeated rows count as often as
@@ -36,7 +37,8 @@ LEAST = 100  # occurrences
 BEST = 2000  # phrases of each language
 SAMPLE = 1 / 16  # share of the documents that propose phrases
 PROPOSED = 2  # occurrences in the sample
-SLICE = 1 << 22  # bytes of text whose phrases are counted at a time
+SLICE = 1 << 22  # bytes of text that are taken at a time
+HELD = 1 << 22  # phrases that a task holds before it adds them up
 # The products may pass 64 bits.
 SCORE = "cast(1000 * a as decimal(38, 0)) * total div (cast(l as decimal(38, 0)) * r)"
 
@@ -92,10 +94,13 @@ def has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def admitted(hashes: list[np.ndarray], size: int, bits: np.ndarray) -> np.ndarray:
-    """Whether, for each phrase of `size` words, its first and last size - 1 words are proposed."""
+def admitted(hashes: list[np.ndarray], size: int, bits: np.ndarray | None) -> np.ndarray:
+    """Whether, for each phrase of `size` words, its first and last size - 1 words are proposed; None proposes everything."""
+    whole = hashes[size - 1] != 0
+    if size == 1 or bits is None:
+        return whole
     known = has(bits, hashes[size - 2])
-    return known[:-1] & known[1:] & (hashes[size - 1] != 0)
+    return known[:-1] & known[1:] & whole
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -114,13 +119,29 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
                 yield name, b"\n".join(some)
 
 
-def _sampled(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of a sample's phrases with their counts."""
+def _counted(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndarray | None, before: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Hashes and counts of the phrases that `bits` admits and `before` did not; `inner` are those that a longer phrase may hold."""
+    found, held = {True: [], False: []}, 0
+
+    def flush():
+        for inner, some in found.items():
+            if some:
+                h, n = np.unique(np.concatenate(some), return_counts=True)
+                some.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(h), inner)), pa.array(h.view(np.int64)), pa.array(n)], names=["inner", "h", "n"])
+
     for name, text in _texts(batches):
-        words, piece = pieces(text)
-        for hashes in phrase_hashes(name, words, piece, longest):
-            h, n = np.unique(hashes[hashes != 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], names=["h", "n"])
+        hashes = phrase_hashes(name, *pieces(text), longest)
+        for size in range(1, longest + 1):
+            if len(hashes[size - 1]):
+                new = admitted(hashes, size, bits)
+                new = new if before is None else new & ~admitted(hashes, size, before)
+                found[size < longest].append(hashes[size - 1][new])
+                held += len(found[size < longest][-1])
+        if held > HELD:
+            yield from flush()
+            held = 0
+    yield from flush()
 
 
 def _strings(words: w.Words, first: np.ndarray, size: int) -> pa.Array:
@@ -132,54 +153,46 @@ def _strings(words: w.Words, first: np.ndarray, size: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)).cast(pa.string())
 
 
-def _counted(batches: Iterator[pa.RecordBatch], longest: int, before: np.ndarray | None, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases that `bits` admits with their counts, without those that `before` admitted; size 0 counts all words."""
-    def rows(name, size, phrases, h, n):
-        same = lambda x, kind: pa.array(np.full(len(n), x), kind)
-        return pa.RecordBatch.from_arrays([pa.DictionaryArray.from_arrays(same(0, pa.int32()), [name]).cast(pa.string()), same(size, pa.int32()),
-                                           phrases, pa.array(h.view(np.int64)), pa.array(n, pa.int64())], names=["lang", "size", "phrase", "h", "n"])
+def _named(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The phrases whose hashes are in `bits`, spelled out, with their counts; size 0 counts all words."""
+    def rows(name, size, phrases, n):
+        return pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), pa.array([size] * len(n), pa.int32()), phrases,
+                                           pa.array(n, pa.int64())], names=["lang", "size", "phrase", "n"])
 
     for name, text in _texts(batches):
         words, piece = pieces(text)
-        hashes = phrase_hashes(name, words, piece, longest)
-        if before is None:
-            yield rows(name, 0, pa.array([""]), np.zeros(1, np.uint64), np.array([len(piece)]))
-        for size in range(1 if before is None else 2, longest + 1):
-            if size == 1:
-                at = np.arange(len(piece))
-            elif len(hashes[size - 1]):
-                new = admitted(hashes, size, bits)
-                at = np.flatnonzero(new if before is None else new & ~admitted(hashes, size, before))
-            else:
-                break
-            h, first, n = np.unique(hashes[size - 1][at], return_index=True, return_counts=True)
-            yield rows(name, size, _strings(words, at[first], size), h, n)
+        yield rows(name, 0, pa.array([""]), [len(piece)])
+        for size, hashes in enumerate(phrase_hashes(name, words, piece, longest), 1):
+            at = np.flatnonzero(has(bits, hashes) & (hashes != 0))
+            _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+            yield rows(name, size, _strings(words, at[first], size), n)
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, sample: float = SAMPLE, proposed: int = PROPOSED,
                      text: str = "text", lang: str = "lang") -> DataFrame:
-    """(lang, size, phrase, h, n) for every phrase that occurs at least `least` times in a language; size 0 holds the number of all words."""
+    """(lang, size, phrase, n) for every phrase that occurs at least `least` times in a language; size 0 holds the number of all words."""
     small_batches(docs.sparkSession)
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    share = lambda x: docs.sparkSession.sparkContext.broadcast(x)
 
-    def count(before, bits):
-        known = share((before, bits))
-        found = rows.mapInArrow(lambda b: _counted(b, longest, *known.value), "lang string, size int, phrase string, h bigint, n bigint")
-        found = found.groupBy("lang", "size", "phrase").agg(F.min("h").alias("h"), F.sum("n").alias("n"))
-        return written(found.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
+    def count(some, size, least, *bitmaps):
+        known = docs.sparkSession.sparkContext.broadcast(bitmaps)
+        found = some.mapInArrow(lambda b: _counted(b, size, *known.value), "inner boolean, h bigint, n bigint")
+        return written(found.groupBy("inner", "h").agg(F.sum("n").alias("n")).where(F.col("n") >= least).drop("n"), "phrases")
 
-    proposal = rows.sample(sample, 1).mapInArrow(lambda b: _sampled(b, longest - 1), "h bigint, n bigint")
-    proposal = written(proposal.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= proposed).select("h"), "proposal")
+    proposal = count(rows.sample(sample, 1), longest - 1, proposed, None).select("h")
     width = places(proposal.count())
     bits = bitmap(proposal, width)
-    found = count(None, bits)
-    missing = found.where(F.col("size").between(1, longest - 1)).join(proposal, "h", "left_anti")
+    found = count(rows, longest, least, bits)
+    missing = found.where("inner").join(proposal, "h", "left_anti")
     while not missing.isEmpty():
         before, bits = bits, bits | bitmap(missing, width)
-        more = count(before, bits)
-        found, missing = found.unionAll(more), more.where(F.col("size") < longest)
-    return found
+        more = count(rows, longest, least, bits, before)
+        found, missing = found.unionAll(more), more.where("inner")
+    # Phrases that share a hash were counted together; spelled out, each gets its own count.
+    frequent = docs.sparkSession.sparkContext.broadcast(bitmap(found, width))
+    named = rows.mapInArrow(lambda b: _named(b, longest, frequent.value), "lang string, size int, phrase string, n bigint")
+    named = named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    return written(named.where((F.col("n") >= least) | (F.col("size") == 0)), "frequent_phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, best: int = BEST, sample: float = SAMPLE,
