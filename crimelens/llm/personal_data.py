@@ -1,10 +1,12 @@
 """Personal data in texts: e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Patterns with checks find the plain cases. They take the longest run of fitting characters,
-so two numbers side by side are one run that fails its check. A semi-Markov conditional
-random field judges every such stretch as a whole: it weighs each candidate span and
-chooses boundaries and kinds together. It learns from stretches in which the patterns
-agree, on a bounded sample of texts, and only adds spans that overlap none found before.
+so two numbers side by side are one run that fails its check, and phone numbers without a
+country code fit no pattern. A semi-Markov conditional random field judges every stretch that
+the patterns leave open as a whole: it weighs each candidate span and chooses boundaries and
+kinds together. It learns from stretches in which the patterns agree, on a bounded sample of
+texts, from their phone numbers written without country code, and from plain numbers. It only
+adds spans that pass their kind's check and overlap none found before.
 
 Null and empty texts have no spans. Rows are judged one by one, so ids may repeat or be null.
 Without an example to learn from, the patterns alone decide.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +58,7 @@ def luhn(number: str) -> bool:
 def valid(kind: str, text: str) -> bool:
     """Whether a match of a kind's pattern passes its check."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in text.split(".")))
     if kind == "card":
         number = digits(text)
         return 13 <= len(number) <= 19 and luhn(number)
@@ -108,9 +111,28 @@ def cut(text: str, start: int, end: int) -> tuple[np.ndarray, tuple]:
     return bounds, (atoms, text[max(0, start - 1):start], text[end:end + 1], LONGEST, features)
 
 
+def without_country_code(phone: str) -> list[str]:
+    """The same number as it is written at home: as it stands, and with dashes alone."""
+    local = re.sub(r"^\+[0-9]+[ .-]*", "", phone)
+    return [x for x in (local, re.sub("[^0-9]+", "-", local).strip("-")) if len(digits(x)) >= 9 and STRETCH.fullmatch(x)]
+
+
+# Dates, times, fractions and counts, which look like phone numbers in part.
+PLAIN = [x for k in range(60) for x in (f"{1970 + k}-{1 + k % 12:02}-{1 + k % 28:02}{f' {k % 24:02}' * (k % 2)}",
+                                        f"{k}.{k * 7919:0{6 + k % 7}}", str(3 ** (13 + k % 19)))]
+
+
+def example(text: str, start: int, end: int, inside: list[Span]) -> tuple | None:
+    """A stretch with its labelled segments, if they begin and end where its atoms do."""
+    bounds, x = cut(text, start, end)
+    place = {int(b): k for k, b in enumerate(bounds)}
+    true = {(place.get(i), place.get(j), 1 + KINDS.index(kind)) for kind, i, j in inside}
+    return None if any(None in s for s in true) else (segments.lattice(*x), true)
+
+
 def train(texts: list[str | None]) -> np.ndarray | None:
     """Fit the field on stretches whose pattern matches all pass, none overlapping another."""
-    examples = []
+    examples = [example(x, 0, len(x), []) for x in PLAIN]
     for text in texts:
         found, failed = plain_spans(text or "")
         long = [s for s in failed if len(digits(text[s[1]:s[2]])) > 19]
@@ -118,27 +140,34 @@ def train(texts: list[str | None]) -> np.ndarray | None:
             inside = sorted((s for s in found if s[1] < end and s[2] > start), key=lambda s: s[1])
             if any(a[2] > b[1] for a, b in zip(inside, inside[1:])) or any(s[1] < end and s[2] > start for s in long):
                 continue
-            bounds, x = cut(text, start, end)
-            place = {int(b): k for k, b in enumerate(bounds)}
-            true = {(place.get(i), place.get(j), 1 + KINDS.index(kind)) for kind, i, j in inside}
-            if not any(None in s for s in true):
-                examples.append((segments.lattice(*x), true))
+            examples.append(example(text, start, end, inside))
+            for local in (x for kind, i, j in inside if kind == "phone" for x in without_country_code(text[i:j])):
+                examples.append(example(f" {local} ", 1, 1 + len(local), [("phone", 1, 1 + len(local))]))
+    examples = [x for x in examples if x]
     return segments.train(examples, 1 << BITS, 1 + len(KINDS)) if any(s for _, s in examples) else None
 
 
 def spans(text: str, weights: np.ndarray | None) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and all spans, both by kind and place."""
-    base, failed = plain_spans(text)
-    if weights is None or not failed:
+    base, _ = plain_spans(text)
+    if weights is None:
         return base, base
-    added = []
+    starts, ends, added = [], [], []
+    for _, i, j in sorted(base, key=lambda s: s[1]):
+        if starts and i < ends[-1]:
+            ends[-1] = max(ends[-1], j)
+        else:
+            starts.append(i)
+            ends.append(j)
+    before = lambda at: ends[at - 1] if at else 0
     for start, end in stretches(text):
-        if any(s[1] < end and s[2] > start for s in failed):
-            bounds, x = cut(text, start, end)
-            for i, j, label in segments.decode(segments.lattices(*x), len(bounds) - 1, weights):
-                span = (KINDS[label - 1], int(bounds[i]), int(bounds[j]))
-                if not any(s[1] < span[2] and s[2] > span[1] for s in base):
-                    added.append(span)
+        if before(bisect_right(starts, start)) >= start + len(text[start:end].rstrip()):
+            continue  # nothing is left to find
+        bounds, x = cut(text, start, end)
+        for i, j, label in segments.decode(segments.lattices(*x), len(bounds) - 1, weights):
+            span = (KINDS[label - 1], int(bounds[i]), int(bounds[j]))
+            if before(bisect_left(starts, span[2])) <= span[1] and valid(span[0], text[span[1]:span[2]]):
+                added.append(span)
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

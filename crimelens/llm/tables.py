@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from crimelens.workspace import run_folder
 
 BATCH = 1000
+BATCH_BYTES = 1 << 26
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -50,11 +52,11 @@ def _array(values, kind: pa.DataType) -> pa.Array:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Send long texts to Python `BATCH` rows at a time, unless the session asks for fewer: what executors hold is bounded by it."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    now = int(spark.conf.get(name))
-    if not 0 < now <= BATCH:
-        spark.conf.set(name, BATCH)
+    """Send texts to Python in batches of `BATCH` rows and `BATCH_BYTES`, unless the session asks for less: what executors hold is bounded by it."""
+    for name, most in (("maxRecordsPerBatch", BATCH), ("maxBytesPerBatch", BATCH_BYTES)):
+        name = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(re.sub("[^0-9-]", "", spark.conf.get(name))) <= most:
+            spark.conf.set(name, most)
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
