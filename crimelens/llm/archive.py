@@ -16,6 +16,7 @@ run again writes another archive; those of lost tasks are in no index and do no
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
@@ -71,8 +72,13 @@ def parsed(data: bytes) -> dict:
             "payload": payload if response else None}
 
 
+def opened(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder or file as Spark names it; S3 has a scheme of its own there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def _write(batches, folder: str, date: str):
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = opened(folder)
     store.create_dir(path, recursive=True)
     name = f"{TaskContext.get().partitionId():05}-{uuid4().hex}.warc.gz"
     schema = pa.schema([(n, pa.string() if kind == "string" else pa.int64()) for n, kind in (c.split() for c in INDEX.split(", "))])
@@ -120,7 +126,7 @@ def _read(batches):
                 end = max(end, rows[last][1] + rows[last][2])
                 last += 1
             if file != name:
-                store, path = fs.FileSystem.from_uri(file)
+                store, path = opened(file)
                 name, source = file, store.open_input_file(path)
             data = source.read_at(end - start, start)
             yield pa.RecordBatch.from_pylist([parsed(zlib.decompress(data[o - start:o - start + n], 31)) for _, o, n in rows[at:last]], schema=schema)

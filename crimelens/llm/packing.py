@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_right, insort
 from collections import defaultdict
 from functools import lru_cache
@@ -24,12 +25,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crimelens.llm.tables import load, small_batches
 
 SIZE = 1024
 END = 0  # id that ends each document
 ROUND = 1 << 19  # ids that a task holds before it packs them
+LONG_BLANK = 10_000
 # How byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -51,6 +54,18 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def slow_encoder(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text. The faster encoder cannot split very long runs of blanks, so the other takes texts that hold one."""
+    if len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+        return slow_encoder(path).encode(text, add_special_tokens=False).ids
+    return encoder(path).encode(text, allowed_special="all")
+
+
 def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
     """Of the lengths at hand (ascending, with their counts), the multiset whose sum comes closest to `room` from below."""
     sums, used = [1], []
@@ -135,7 +150,6 @@ class Packer:
 
 
 def _packed(batches, path: str, size: int, key: str):
-    encode = encoder(path).encode
     first = TaskContext.get().partitionId() << 33
     packer, docs, made, held = Packer(size), {}, 0, 0
     columns = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -159,7 +173,7 @@ def _packed(batches, path: str, size: int, key: str):
     for batch in batches:
         kind = batch.column(0).type
         for k, text in zip(batch.column(0), batch.column(1)):
-            ids = np.array(encode(text.as_py() or "", allowed_special="all") + [END], "<u4")
+            ids = np.array(token_ids(text.as_py() or "", path) + [END], "<u4")
             docs[n] = k.as_py(), ids
             whole = len(ids) // size * size
             for start in range(0, whole, size):

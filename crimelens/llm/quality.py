@@ -128,7 +128,7 @@ def linear(x: np.ndarray, y: np.ndarray, steps: int = 300) -> np.ndarray:
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE, text: str = "text") -> np.ndarray:
-    """Weights of the scorer. Votes are counted over all texts; at most `sample` texts, picked by hash, train it."""
+    """Weights of the scorer. Votes are counted over all texts; about `sample` distinct texts, picked by hash, train it."""
     def vote(batch):
         found = [(votes(t.shares) @ 3 ** np.arange(len(LABELLERS)), t.words) for t in traits(batch.column(0))]
         join = lambda i: np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64)
@@ -141,7 +141,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE, text: str = "text") -> np.ndarray
     # A quick count of all rows sets the rate of a hash sample of about the bound.
     total = int(counted["count"].to_numpy().sum())
     chance = F.pmod(F.xxhash64(text), F.lit(1 << 40)) / float(1 << 40)
-    some = docs.where(F.col(text).rlike(r"[^\x20\x09-\x0D]") & (chance < sample / max(total, 1))).select(text).limit(2 * sample)
+    some = docs.where(F.col(text).rlike(r"[^\x20\x09-\x0D]") & (chance < sample / max(total, 1))).select(text).distinct()
+    some = some.orderBy(F.xxhash64(text), text).limit(2 * sample)
     texts = some.mapInArrow(_features, "features binary, pattern bigint").toArrow()
     if not len(texts):
         return np.append(np.zeros((1 << BITS) + len(LABELLERS)), np.log(model[0] / (1 - model[0])))

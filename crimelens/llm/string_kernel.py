@@ -25,7 +25,7 @@ import pyarrow as pa
 from crimelens.llm import words as w
 
 ORDER = 4
-SPAN = 5  # letters a subsequence may stretch over
+SPAN = 6  # letters a subsequence may stretch over
 DECAY = 0.6  # for each letter that it skips
 BITS = 18
 LANDMARKS = 160

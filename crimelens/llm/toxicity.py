@@ -34,7 +34,7 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS, clea
     sample = (known.where("y = 1").orderBy(*order).limit(toxic_texts)
               .unionByName(known.where("y = 0").orderBy(*order).limit(clean_texts)))
     rows = (docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(sample), "k")
-            .select("k", "t", "y").collect())
+            .groupBy("k", "y").agg(F.min("t").alias("t")).collect())  # an id that repeats counts once
     rows.sort(key=lambda r: (r["k"], r["t"] or ""))
     share = min(1.0, clean_texts / max(1, totals.get(0, 0))) / min(1.0, toxic_texts / max(1, totals.get(1, 0)))
     return string_kernel.train([r["t"] for r in rows], np.array([r["y"] for r in rows], int), 1 / share)

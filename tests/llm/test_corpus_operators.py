@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from crimelens.llm import (archive, fingerprints, mixing, near_duplicates, packing, personal_data, quality, repeats, search,
-                           setsketch, toxicity)
+                           segments, setsketch, string_kernel, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, source string, target string, k string, t string"
@@ -66,8 +67,8 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, empty):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    for chunk in (near_duplicates.CHUNK, 500):  # also with groups that are cut into many chunks
-        found = near_duplicates.groups(docs, shingle=4, chunk=chunk).collect()
+    for chunk, bucket in ((near_duplicates.CHUNK, near_duplicates.BUCKET), (500, 2)):  # also with buckets and pools cut into many parts
+        found = near_duplicates.groups(docs, shingle=4, chunk=chunk, bucket=bucket).collect()
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
     assert near_duplicates.groups(empty).count() == 0
     kept = near_duplicates.without_near_duplicates(docs)
@@ -77,13 +78,38 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, empty):
 def test_near_duplicates_are_removed_by_row(spark):
     x, y, z = (" ".join(f"{c}{k}" for k in range(40)) for c in "xyz")
     rows = [(3, x), (5, x), (5, y), (7, z), (7, z), (7, z + " more"), (8, y + " more"), (9, None), (9, None), (None, x), (None, x)]
-    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
-    kept = collections.Counter(map(tuple, near_duplicates.without_near_duplicates(df).collect()))
+    df = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id bigint, text string, row string").repartition(3)
+    kept = collections.Counter((r["doc_id"], r["text"]) for r in near_duplicates.without_near_duplicates(df).collect())
     last = [row for row in kept if row[0] == 7]
     assert len(last) == 1 and kept.pop(last[0]) == 1
     assert kept == {(3, x): 1, (5, y): 1, (9, None): 2, (None, x): 2}
 
 
+def test_chains_of_near_duplicates_over_many_parts(spark):
+    """Each text is linked with the next one only, and most are far from the first."""
+    rows = [(i, " ".join(f"w{k}" for k in range(2 * i, 2 * i + 60))) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = near_duplicates.groups(df, chunk=200, bucket=3).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
+def test_texts_with_common_words_form_no_pool(spark, monkeypatch):
+    """The texts share a third of their words, as pages made from one template do."""
+    rng = random.Random(9)
+    common = " ".join(f"c{k}" for k in range(50))
+    rows = [(i, common + " " + " ".join(f"x{rng.random()}" for _ in range(50))) for i in range(600)]
+    rows += [(1000 + i, rows[i][1] + " more") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sizes, inner = [], near_duplicates.links_within
+    def seen(members, attach, size, judge, percent):
+        sizes.append(members.count())
+        return inner(members, attach, size, judge, percent)
+    monkeypatch.setattr(near_duplicates, "links_within", seen)
+    found = near_duplicates.groups(df).where("doc_id <> component_id").collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1000 + i, i) for i in range(5)]
+    assert sizes[1] == 10  # only the copies and their originals are compared in full
+
+
 def test_pairs_at_the_threshold_are_linked_whatever_their_registers_say():
     x = np.random.default_rng(125621).integers(0, 2**64, 10, dtype=np.uint64)  # 81 of 128 registers agree, far fewer than 80 %
     sets = [np.sort(x[:9]), np.sort(np.delete(x, 8))]
@@ -139,6 +165,12 @@ def test_special_text_gets_the_same_ids():
         assert fast.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_long_runs_of_blanks_get_the_same_ids():
+    plain = Tokenizer.from_file(packing.default_vocabulary())
+    for text in (" " * 2_000_000, "a" + " \n" * 500_000 + "b c"):
+        assert packing.token_ids(text, packing.default_vocabulary()) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_search_finds_the_exact_best(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(v) for v in rng.integers(-4, 5, 6) / 256]) for i in range(300)]
@@ -200,6 +232,55 @@ def test_long_lines_of_card_numbers_are_found_whole():
         assert [(kind, line[i:j]) for kind, i, j in personal_data.spans(line, weights)[1]] == [("card", c) for c in cards]
 
 
+@pytest.fixture(scope="module")
+def field():
+    """Learned from texts that are made up for the test, as are their numbers."""
+    return personal_data.train([f"write to user.{i}@mail{i % 9}.example.com or +1 ({200 + i}) 555-{1000 + i} from 10.{i}.3.4, card 4242424242424242 not {10**15 + 7 * i}" for i in range(60)])
+
+
+def test_phone_numbers_without_country_code_are_found(field):
+    text = "call (555) 123-4567 or 555-123-4567, not on 2015-01-05 12:30 or 2016-11-30, order 12345678, 1.500.000 or 3.14159265"
+    base, found = personal_data.spans(text, field)
+    assert base == [] and [text[i:j] for _, i, j in found] == ["(555) 123-4567", "555-123-4567"]
+    assert {k for k, _, _ in found} == {"phone"}
+
+
+def test_decoding_finds_the_best_of_all_cuts(field):
+    def cuts(n, spans):
+        if n == 0:
+            yield []
+        for (i, j), row in spans:
+            if j == n:
+                for rest in cuts(i, spans):
+                    yield rest + [(i, j, row)]
+    for text in ("+1 (826) 555-4081 1.2.3.4", "4242 4242 4242 4242", "a.b@c.de"):
+        bounds, x = personal_data.cut(text, 0, len(text))
+        lattice = segments.lattice(*x)
+        scores = segments._scores(lattice, field)
+        best = max(sum(row.max() for *_, row in c) for c in cuts(len(bounds) - 1, list(zip(lattice.spans, scores))))
+        labelled = {(i, j): label for i, j, label in segments.decode(iter([lattice]), len(bounds) - 1, field)}
+        inside = {a for i, j in labelled for a in range(i, j)}
+        score = sum(row[labelled[s]] if s in labelled else row[0] for s, row in zip(lattice.spans, scores)
+                    if s in labelled or s[1] == s[0] + 1 and s[0] not in inside)
+        assert score == pytest.approx(best)
+
+
+def test_personal_data_of_any_table(spark, scratch, empty):
+    """Batches without any span follow others; numbers have thousands of digits; ids repeat. All data is made up for the test."""
+    rows = [(i % 900, f"mail user.{i}@mail.example.com or +1 ({200 + i % 700}) 555-{1000 + i}" if i < 1000 else f"nothing here {i}", "clash") for i in range(3500)]
+    rows += [(None, None, "clash"), (1, "", "clash"), (2, "0" * 6000 + "1.2.3.4 and " + "9" * 5000 + ".2.3.4", "clash")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, spans string")
+    df.coalesce(1).write.parquet(f"file://{scratch}/documents.parquet")
+    found = personal_data.personal_data_spans(spark, f"file://{scratch}").collect()
+    assert len(found) == len(rows) and sum(r["n_email"] for r in found) == sum(r["n_phone"] for r in found) == 1000
+    assert [r["n_ip"] for r in found if r["n_ip"]] == [1]
+    model = personal_data.fit(df)
+    hidden = personal_data.without_personal_data(df, model)
+    assert hidden.columns == df.columns
+    assert hidden.where("text = 'mail [EMAIL] or [PHONE]'").count() == 1000 and hidden.where("text LIKE 'nothing%'").count() == 2500
+    assert personal_data.fit(empty) is None and personal_data.find(empty, None).count() == 0
+
+
 def test_fingerprints_estimate_overlap(docs, rows, empty):
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(docs).collect()}
     same = collections.defaultdict(set)
@@ -235,6 +316,16 @@ def test_quality_scores_tell_junk(spark, small_dir, mid_dir, empty):
     assert quality.score(empty, quality.fit(empty)).count() == 0
 
 
+def test_insults_with_inserted_letters_stay_close():
+    """The words are made up for the test."""
+    good = "you and the quiet river run past the old mill"
+    bad = good.replace("river", "blorgnax")
+    texts = [f"{good} {k}. {bad if k % 2 else good}" for k in range(200)]
+    model = string_kernel.train(texts, np.arange(200) % 2)
+    score = lambda *x: string_kernel.scores(pa.array(x), model)
+    assert score("you blorxgnax", "you blorxqgnax", "you blor-gnax").min() > 10 * score("you river", "the past").max()
+
+
 def test_toxicity_on_held_out_texts(spark, mid_dir, docs, empty):
     truth = spark.read.parquet(f"{mid_dir}/labels.parquet")
     found = toxicity.toxicity_scores(spark, mid_dir).where("held_out").join(truth, "doc_id").collect()
