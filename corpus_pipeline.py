@@ -4,6 +4,10 @@ Toxic documents go, one document of each group of near duplicates stays, persona
 replaced by the name of its kind, sources are mixed to their target weights, and the
 result is tokenized and packed. Every stage is written before the next one reads it, so a
 lost executor never sends the work back beyond the stage at hand.
+
+Documents without text or without id pass every filter; a text that is null or empty ends up as
+its end token alone. Of repeated rows one stays. Further columns are kept until the last stage,
+whatever their names. Without documents the result is empty.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     hidden = personal_data.without_personal_data(docs, personal_data.fit(docs))
+    if "n_chars" not in docs.columns:
+        return hidden
     return hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
