@@ -9,9 +9,12 @@ from crimelens.functions.geometry import in_viewport, point
 from crimelens.functions.outcomes import is_arrested
 from crimelens.operators import spatial
 from crimelens.operators.clusters import connected_cells
+from crimelens.operators.concentration import concentrated
 from crimelens.operators.counts import only, ranked_within
+from crimelens.operators.versions import current_versions
 from crimelens.plans import sql_parts as q
 from crimelens.plans.tables import Tables, job
+from crimelens.workspace import run_folder
 
 
 @job
@@ -48,6 +51,19 @@ def category_density(t: Tables) -> DataFrame:
     return spatial.density_grid(t.incidents.select("category", "x", "y"), keys=["category"])
 
 
+@job
+def significant_hot_spots(t: Tables) -> DataFrame:
+    """(category, cell_x, cell_y, offenses, expected): cells with more offenses of a category than chance explains.
+
+    Busy places have more of every kind, so a cell is compared with its share of all current offenses.
+    The counts, at most a row for each category and cell, are written once and reused.
+    """
+    current = current_versions(t.incidents.select("pd_id", "reported_at", "category", "x", "y"))
+    path = run_folder(t.spark, "hot_spots")
+    spatial.density_grid(current.where("category is not null"), keys=["category"]).write.parquet(path)
+    return concentrated(t.spark.read.parquet(path), "category", ["cell_x", "cell_y"]).withColumnRenamed("n", "offenses")
+
+
 @job
 def hot_cells(t: Tables, k: int = 10) -> DataFrame:
     """(category, rank, cell_x, cell_y, n): the k densest viewport cells of each category."""
@@ -148,6 +164,17 @@ SELECT category, CAST(rank AS INTEGER) AS rank, cell_x, cell_y, n FROM (
         WHERE {q.IN_VIEWPORT} AND category IS NOT NULL GROUP BY ALL))
 WHERE rank <= 10
 """
+SIGNIFICANT_HOT_SPOTS_SQL = f"""
+WITH v AS (SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY pd_id ORDER BY reported_at DESC) = 1),
+c AS (SELECT category, {q.CELL_X} AS cell_x, {q.CELL_Y} AS cell_y, count(*) AS offenses FROM v
+      WHERE {q.IN_VIEWPORT} AND category IS NOT NULL GROUP BY ALL),
+e AS (SELECT *, sum(offenses) OVER (PARTITION BY category)::DOUBLE * sum(offenses) OVER (PARTITION BY cell_x, cell_y) / sum(offenses) OVER () AS expected FROM c),
+p AS (SELECT *, CASE WHEN offenses <= expected THEN 1 ELSE
+        list_sum(list_transform(range(0, 300), lambda i: exp((offenses + i) * ln(expected) - expected - lgamma(offenses + i + 1)))) END AS p FROM e),
+r AS (SELECT *, row_number() OVER (ORDER BY p) AS k,
+             (SELECT count(DISTINCT category) * count(DISTINCT (cell_x, cell_y)) FROM c) AS m FROM p)
+SELECT category, cell_x, cell_y, offenses, expected FROM r WHERE k <= (SELECT max(k) FROM r WHERE p <= 0.05 * k / m)
+"""
 NEIGHBORHOOD_BOUNDARIES_SQL = """
 SELECT nhood_id, json_extract_string(feature, '$.properties.nhood') AS neighborhood_name,
        CASE json_extract_string(feature, '$.geometry.type')

@@ -15,6 +15,7 @@ from crimelens.functions.calendar import hour_of, parse_date, seconds_of_day, we
 from crimelens.functions.geometry import in_viewport
 from crimelens.functions.outcomes import is_arrested
 from crimelens.operators.forecasts import expected_daily
+from crimelens.operators import rollups
 from crimelens.operators.near_repeats import near_repeats
 from crimelens.operators.versions import current_versions, write_keyed_table
 from crimelens.plans import sql_parts as q
@@ -117,6 +118,33 @@ def daily_incident_forecast(t: Tables, days: int = 28) -> DataFrame:
             .select("district", "day", F.coalesce("actual", F.lit(0)).alias("actual"), "expected"))
 
 
+LEVELS = ["year", "district", "category"]
+
+
+def add_to_rollup(incidents: DataFrame, path: str, load: str) -> None:
+    """Add newly filed incident rows to the dashboard totals stored in `path`; older rows are not read."""
+    rows = incidents.select(F.year(parse_date("date_text")).alias("year"), "district", "category",
+                            F.col("incident_num").alias("incidents"), F.col("address").alias("addresses"))
+    rollups.add_rows(rows, path, load, LEVELS, ["incidents", "addresses"])
+
+
+@job
+def incident_rollup(t: Tables, path: str | None = None, load: str = "first") -> DataFrame:
+    """(by_year, by_district, by_category, year, district, category, n, incidents, addresses): dashboard totals at every level.
+
+    `n` counts rows; incidents and addresses are estimates of the distinct ones. With the `path`
+    of an earlier run and a new `load` name, the tables' rows are added to its totals.
+    """
+    path = path or run_folder(t.spark, "incident_rollup")
+    add_to_rollup(t.incidents, path, load)
+    return rollups.rollup(t.spark, path, LEVELS, ["incidents", "addresses"])
+
+
+INCIDENT_ROLLUP_SQL = f"""
+SELECT grouping(year) = 0 AS by_year, grouping(district) = 0 AS by_district, grouping(category) = 0 AS by_category,
+       year, district, category, count(*) AS n, count(DISTINCT incident_num)::DOUBLE AS incidents, count(DISTINCT address)::DOUBLE AS addresses
+FROM (SELECT CAST(year({q.INCIDENT_DATE}) AS INTEGER) AS year, * FROM incidents) GROUP BY CUBE (year, district, category)
+"""
 DISTRICT_HOUR_ARREST_SHARES_SQL = f"""
 SELECT district, {q.HOUR} AS hour, count(*) AS rows,
        CAST(count_if(resolution IS NULL OR resolution NOT IN ('NONE', 'NOT PROSECUTED')) AS BIGINT) AS arrested,
