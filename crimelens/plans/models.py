@@ -10,6 +10,7 @@ from crimelens.functions.geometry import in_viewport
 from crimelens.functions.outcomes import is_arrested
 from crimelens.operators import learning
 from crimelens.operators.counts import only
+from crimelens.operators.descriptions import filed_by, predicted_labels
 from crimelens.operators.versions import current_versions
 from crimelens.plans.tables import Tables, job
 from crimelens.workspace import run_folder
@@ -72,6 +73,20 @@ def category_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
         F.try_element_at(probs, (F.col("label") + 1).cast("int")).alias("p_actual"))
 
 
+@job
+def category_from_description(t: Tables, past_share: float = 0.9) -> DataFrame:
+    """(pd_id, reported_at, category, predicted): the category that each newly filed description points to.
+
+    Learns from the rows up to the filing time by which `past_share` of all rows were filed, and judges the
+    later ones: missing categories can be filled, and those that differ from the prediction be reviewed.
+    """
+    rows = t.incidents.select("pd_id", "reported_at", "category", "descript")
+    until = F.lit(filed_by(rows, "reported_at", past_share)).cast("timestamp_ntz")
+    new = rows.where(F.col("reported_at") > until).dropDuplicates(["pd_id", "reported_at"])
+    labelled = predicted_labels(rows.where(F.col("reported_at") <= until), new, "descript", "category")
+    return labelled.select("pd_id", "reported_at", "category", "predicted")
+
+
 @job
 def kmeans_drug_hotspots(t: Tables, k: int = 8, label: str = "DRUG/NARCOTIC") -> DataFrame:
     """(cluster, centre_x, centre_y, n): k patrol centres for drug offenses inside the viewport."""

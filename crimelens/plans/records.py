@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from crimelens.functions.outcomes import is_arrested
 from crimelens.operators import versions
 from crimelens.plans.tables import Tables, job
+from crimelens.presets import INCIDENT_COLUMNS
 from crimelens.sources.extracts import parse_extract_lines
+from crimelens.streaming import versioned
 from crimelens.workspace import run_folder
 
 
@@ -66,6 +68,40 @@ def ingest_report_extracts(t: Tables, path: str | None = None) -> DataFrame:
     return spark.read.parquet(f"{path}/incidents")
 
 
+def add_extracts(lines: DataFrame, path: str) -> None:
+    """Add the offenses of raw extract lines to the table stored in `path`.
+
+    Offenses that `path`/incidents holds keep their rows there. Of the others, `path`/extracts keeps
+    the latest line each, and `path`/quarantine the lines that can't be read. Both hold each line once,
+    so loading files again changes nothing, and files may come in any order.
+    """
+    spark = lines.sparkSession
+    parsed, bad = parse_extract_lines(lines)
+    known = spark.read.parquet(f"{path}/incidents").select("pd_id")
+    load = versioned.latest_before(spark, f"{path}/extracts")
+    load = 0 if load is None else load + 1
+    with_earlier = lambda df, name: df.unionByName(versioned.read_snapshot(spark, f"{path}/{name}", df.schema))
+    new = with_earlier(parsed.join(known, "pd_id", "left_anti").withColumn("place", F.struct("file_name", "line_no")), "extracts")
+    versioned.write_snapshot(with_earlier(bad, "quarantine").distinct(), f"{path}/quarantine", load)
+    versioned.write_snapshot(versions.current_versions(new, version="place"), f"{path}/extracts", load)
+
+
+@job
+def load_new_extracts(t: Tables, path: str | None = None) -> DataFrame:
+    """The daily load: current incidents, and the offenses that only the extract files hold, without a filing time.
+
+    The stored table is made from the incidents when `path` holds none yet (default: a fresh shared folder).
+    """
+    spark = t.spark
+    path = path or run_folder(spark, "load_new_extracts")
+    if not versioned.is_folder(spark, f"{path}/incidents"):
+        versions.write_keyed_table(versions.current_versions(t.incidents), f"{path}/incidents")
+    add_extracts(t.report_lines, path)
+    extracts = spark.read.parquet(versioned.version_path(f"{path}/extracts", versioned.latest_before(spark, f"{path}/extracts")))
+    both = spark.read.parquet(f"{path}/incidents").unionByName(extracts.drop("file_name", "line_no", "place"), allowMissingColumns=True)
+    return both.select(*INCIDENT_COLUMNS)
+
+
 CURRENT_INCIDENTS_SQL = "SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY pd_id ORDER BY reported_at DESC) = 1"
 CURRENT_CATEGORY_COUNTS_SQL = f"""
 SELECT category, count(*) AS offenses, count(DISTINCT incident_num) AS incidents

@@ -19,6 +19,7 @@ CSV_COLUMNS = {
     "X": ("x", "double"),
     "Y": ("y", "double"),
     "PdId": ("pd_id", "bigint"),
+    "ReportedAt": ("reported_at", "timestamp_ntz"),
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crimelens.functions.outcomes import is_arrested
+from crimelens.operators.bursts import bursts
 from crimelens.operators.versions import current_versions
 from crimelens.sources.extracts import PARSED_COLUMNS, parse_extract_lines
 from crimelens.streaming import versioned
@@ -212,6 +213,40 @@ def stream_ingest_extracts(spark: SparkSession, folder: str, output: str | None
     return versioned.read_all_batches(spark, f"{output}/incidents", schema)
 
 
+def stream_address_bursts(spark: SparkSession, folder: str, output: str | None = None,
+                          checkpoint: str | None = None, trigger_once: bool = True,
+                          source: str | None = None, files_per_batch: int = FILES_PER_BATCH,
+                          least: int = 3, hours: int = 24) -> DataFrame | StreamingQuery:
+    """(address, alert_at, incidents): addresses that get busy, with `least` incidents filed there within `hours`.
+
+    An incident counts once at an address, when it was first filed there. Each batch appends
+    the filings it brings to `output`/filings and judges the addresses among them anew, late rows
+    included; its alerts in `output`/alerts replace those of earlier batches for these addresses.
+    """
+    output, checkpoint = _folders(spark, "stream_address_bursts", output, checkpoint)
+    rows = _source(spark, folder, source, "incidents", files_per_batch).select("address", "incident_num", "reported_at")
+    filings = "address string, incident_num bigint, reported_at timestamp_ntz"
+    first = lambda df: df.groupBy("address", "incident_num").agg(F.min("reported_at").alias("reported_at"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        versioned.write_snapshot(first(batch.where("address is not null")), f"{output}/filings", batch_id)
+        touched = spark.read.schema(filings).parquet(versioned.version_path(f"{output}/filings", batch_id)).select("address").distinct()
+        known = first(versioned.read_all_batches(spark, f"{output}/filings", filings).join(touched, "address", "left_semi"))
+        # An address without any alert left gets a row, too, which takes back earlier ones.
+        alerts = touched.join(bursts(known, "address", "reported_at", least, hours), "address", "left")
+        versioned.write_snapshot(alerts.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{output}/alerts", batch_id)
+
+    q = _run(rows, handle, checkpoint, "append", trigger_once, "stream_address_bursts")
+    return address_alerts(spark, output) if trigger_once else q
+
+
+def address_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that stand after the batches written so far: those of the last batch that judged an address."""
+    alerts = versioned.read_all_batches(spark, f"{output}/alerts", "address string, alert_at timestamp_ntz, incidents bigint, batch bigint")
+    last = alerts.groupBy("address").agg(F.max("batch").alias("batch"))
+    return alerts.join(last, ["address", "batch"], "left_semi").where("alert_at is not null").drop("batch")
+
+
 def _parsed_schema() -> str:
     types = {"line_no": "int", "incident_num": "bigint", "pd_id": "bigint", "x": "double", "y": "double"}
     return ", ".join(f"{c} {types.get(c, 'string')}" for c in PARSED_COLUMNS)
@@ -230,3 +265,10 @@ STREAM_DAILY_DISTRICT_COUNTS_SQL = (
 MERGE_INCIDENT_UPDATES_SQL = (
     "SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY pd_id ORDER BY reported_at DESC) = 1"
 )
+STREAM_ADDRESS_BURSTS_SQL = """
+WITH f AS (SELECT address, incident_num, min(reported_at) AS filed FROM incidents WHERE address IS NOT NULL GROUP BY ALL),
+c AS (SELECT DISTINCT address, filed, count(*) OVER (PARTITION BY address ORDER BY filed
+             RANGE BETWEEN INTERVAL '23:59:59.999999' PRECEDING AND CURRENT ROW) AS incidents FROM f),
+b AS (SELECT *, lag(incidents, 1, 0) OVER (PARTITION BY address ORDER BY filed) AS earlier FROM c)
+SELECT address, filed AS alert_at, incidents FROM b WHERE incidents >= 3 AND earlier < 3
+"""
