@@ -1,19 +1,24 @@
 """Labels for written descriptions, learned from labelled ones.
 
-A description seen before gets its most frequent label. Any other is judged by its words: a naive
-Bayes model over the word counts of each label, held in tables and joined, so neither
-vocabulary nor descriptions have to fit into one process. Descriptions that differ only in case
-or in white space are the same, and are judged once however many rows hold them.
+A description seen before gets its most frequent label. Any other is judged by its words, by
+a naive Bayes model over the most frequent ones. Descriptions that differ only in case or in
+white space are the same, and are judged once however many rows hold them.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crimelens.workspace import run_folder
+
 SMOOTHING = 0.1
+VOCABULARY = 1 << 16  # words that the model knows
 
 
 def filed_by(rows: DataFrame, at: str, share: float) -> datetime | None:
@@ -40,23 +45,28 @@ def plain(text: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\s]+", " "))
 
 
-def predicted_labels(known: DataFrame, new: DataFrame, text: str, label: str) -> DataFrame:
+def predicted_labels(known: DataFrame, new: DataFrame, text: str, label: str, vocabulary: int = VOCABULARY) -> DataFrame:
     """The rows of `new` with the column `predicted`, learned from `known` alone; null if no row there has a label."""
+    spark = new.sparkSession
     most = lambda n: F.min_by("label", F.struct(-F.col(n), "label")).alias("predicted")  # of equals, the first by name
     counts = known.where(F.col(label).isNotNull()).groupBy(plain(text).alias("key"), F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    path = run_folder(spark, "descriptions")  # read several times below
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
     seen = counts.groupBy("key").agg(most("n"))
     asked = new.select(plain(text).alias("key")).distinct()
 
-    word = F.explode(F.array_distinct(F.split("key", r"[^\p{L}\p{N}]+"))).alias("word")
-    words = counts.select(word, "label", "n").where("word <> ''").groupBy("word", "label").agg(F.sum("n").alias("n"))
     labels = counts.groupBy("label").agg(F.sum("n").alias("rows"))
-    # A label starts from its share of rows; each word that it has been seen with adds its evidence over one never seen.
-    evidence = F.sum(F.log(F.col("n") + SMOOTHING) - F.log(F.lit(SMOOTHING))).alias("evidence")
-    unseen = asked.join(seen, "key", "left_anti")
-    matched = unseen.select("key", F.size(F.array_distinct(F.split("key", r"[^\p{L}\p{N}]+"))).alias("size"), word).join(words, "word")
-    scored = matched.groupBy("key", "size", "label").agg(evidence).join(labels, "label")
-    score = F.col("evidence") + F.log("rows") - F.col("size") * F.log(F.col("rows") + 2 * SMOOTHING)
-    judged = scored.withColumn("score", score).groupBy("key").agg(most("score"))
+    words = F.array_remove(F.array_distinct(F.split("key", r"[^\p{L}\p{N}]+")), "").alias("words")
+    texts, unseen = counts.select("label", "n", words).where(F.size("words") > 0), asked.join(seen, "key", "left_anti").select("key", words)
+    if texts.isEmpty():
+        judged = seen.limit(0)
+    else:
+        stages = [StringIndexer(inputCol="label", outputCol="index"), CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True),
+                  NaiveBayes(labelCol="index", weightCol="n", smoothing=SMOOTHING)]
+        model = Pipeline(stages=stages).fit(texts)
+        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
+        judged = names.transform(PipelineModel(model.stages[1:]).transform(unseen)).select("key", "predicted")
 
     usual = labels.agg(most("rows")).first()[0]
     named = new.withColumn("_key", plain(text)).join(seen.unionByName(judged).withColumnRenamed("key", "_key"), "_key", "left").drop("_key")

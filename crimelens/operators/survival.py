@@ -14,9 +14,9 @@ def event_shares(cases: DataFrame, group: str, time: str, event: str) -> DataFra
     group and time first, so what is ordered is as short as the list of distinct times.
     """
     counted = cases.groupBy(group, time).agg(F.count(F.lit(1)).alias("n"), F.count_if(event).alias("events"))
-    order = Window.partitionBy(group).orderBy(time)
-    waiting = F.sum("n").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    before = lambda order: Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    waiting = F.sum("n").over(before(F.desc(time)))
     missed = 1 - F.col("events") / F.col("waiting")
     return (counted.withColumn("waiting", waiting)
-            .withColumn("share", 1 - F.product(missed).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("share", 1 - F.product(missed).over(before(F.asc(time))))
             .where("events > 0").select(group, time, "waiting", "events", "share"))

@@ -18,16 +18,15 @@ from crimelens.workspace import run_folder
 def validate_incidents(t: Tables, path: str | None = None) -> DataFrame:
     """(pd_id, reported_at, rule): one row per incident row and field rule it fails.
 
-    Rows that fail none are written unchanged to `path`/passed, the others with their
-    `rules` to `path`/quarantined.
+    All rows are checked and written once, with the `rules` they fail: those that fail none
+    to `path`/passed=true, the others to `path`/passed=false.
     """
     path = path or run_folder(t.spark, "validate_incidents")
     inc = t.incidents.withColumn("incident_date", parse_date("date_text"))
     rules = quality.incident_rules(t.labels(*TIERS), date=F.col("incident_date"))
-    for name, rows in zip(("passed", "quarantined"), quality.split_by_rules(inc, rules)):
-        rows.drop("incident_date").write.parquet(f"{path}/{name}")
-    failed = t.spark.read.parquet(f"{path}/quarantined")
-    return failed.select("pd_id", "reported_at", F.explode("rules").alias("rule"))
+    checked = inc.withColumn("rules", quality.failed_rules(inc, rules)).drop("incident_date")
+    checked.withColumn("passed", F.size("rules") == 0).write.partitionBy("passed").parquet(path)
+    return t.spark.read.schema(checked.schema.add("passed", "boolean")).parquet(path).where("not passed").select("pd_id", "reported_at", F.explode("rules").alias("rule"))
 
 
 @job

@@ -37,7 +37,9 @@ def test_streams_read_table_folders_in_any_order(spark, many_files):
 
 def test_validation_writes_every_row_once(spark, small_dir, scratch):
     found = quality.validate_incidents(spark, small_dir, path=f"{scratch}/checked")
-    passed, bad = (spark.read.parquet(f"{scratch}/checked/{n}") for n in ("passed", "quarantined"))
+    passed, bad = (spark.read.parquet(f"{scratch}/checked/passed={n}") for n in ("true", "false"))
+    assert passed.where(F.size("rules") > 0).isEmpty() and bad.where(F.size("rules") == 0).isEmpty()
+    passed = passed.drop("rules")
     inc = spark.read.parquet(f"{small_dir}/incidents.parquet").select(*passed.columns)
     assert rows(passed.unionByName(bad.drop("rules"))) == rows(inc)
     assert found.count() == bad.agg(F.sum(F.size("rules"))).first()[0]
