@@ -6,7 +6,9 @@ adds its weighted row of query weights to a dense array of scores. The best of e
 are selected without sorting it and merged with the best so far, so a task ends with
 one short list a query, and Spark merges the lists.
 
-Queries are sent out in blocks of bounded size; every block meets all candidates.
+Queries are dealt to blocks and candidates to parts, both of bounded size, and every block meets
+every part in a task of its own. No vector passes through the driver, and the plan is the same
+for any number of queries.
 
 Vectors that are null, or hold a null or non-finite component, take no part. A component
 that a shorter vector lacks counts as 0. Rows that share an id are candidates of their
@@ -16,6 +18,8 @@ are neither queries nor candidates. With fewer candidates than asked for, all ar
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +29,8 @@ from crimelens.llm.tables import load
 
 BEST = 5
 SCALE = 256
-QUERY_BLOCK = 1 << 14  # queries that a task holds with their scores
+QUERY_BLOCK = 1 << 14  # queries that a task holds with their scores, about
+PART = 1 << 14  # candidates that they meet there, about
 STEP = 1 << 24  # scores in memory at once
 NONE = np.iinfo(np.int64).min
 
@@ -91,27 +96,38 @@ def _search(batches, ids: np.ndarray, queries: np.ndarray, best: int, scale: int
     yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(owner[q, rank]), pa.array(top[q, rank])], names=["query_id", "vec_id", "score"])
 
 
+def _meet(batches, best: int, scale: int):
+    """The best candidates of each meeting of a block and a part; rows come sorted by meeting, its queries first."""
+    def pieces():
+        for batch in batches:
+            names = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            edges = [0, *np.flatnonzero((np.diff(names) != 0).any(axis=0)) + 1, len(batch)]
+            for first, last in zip(edges, edges[1:]):
+                if first < last:
+                    yield names[:, first].tolist(), batch.slice(first, last - first).select([3, 4])
+
+    for _, some in groupby(pieces(), key=lambda x: x[0][:2]):
+        kinds = groupby(some, key=lambda x: x[0][2])
+        asked = [part for _, part in next(kinds)[1]]
+        candidates = next(kinds, None)
+        if candidates:
+            asked = pa.Table.from_batches(asked).combine_chunks()
+            queries = quantised(asked["v"].combine_chunks(), scale)
+            yield from _search((part for _, part in candidates[1]), asked["k"].to_numpy(), queries, best, scale)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, best: int = BEST, scale: int = SCALE, key: str = "vec_id",
-            vector: str = "embedding") -> DataFrame:
+            vector: str = "embedding", block: int = QUERY_BLOCK, part: int = PART) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of `queries`, its best candidates in `vectors`; ids are integers."""
-    spark = vectors.sparkSession
-    pick = lambda df: df.where(usable(vector)).select(F.col(key).cast("long").alias("k"), F.col(vector).cast("array<double>").alias("v"))
-    candidates = pick(vectors).where("k is not null")
-    asked = pick(queries).where("k is not null").groupBy("k").agg(F.min("v").alias("v"))
-    found, after = None, None
-    while True:
-        rest = asked if after is None else asked.where(F.col("k") > after)
-        block = rest.orderBy("k").limit(QUERY_BLOCK).toArrow().combine_chunks()
-        if not len(block) and found is not None:
-            break
-        ids = block["k"].to_numpy()
-        shared = spark.sparkContext.broadcast((ids, quantised(block["v"].combine_chunks(), scale)))
-        run = lambda b, s=shared: _search(b, *s.value, best, scale) if len(s.value[0]) else iter(())
-        lists = candidates.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
-        found = lists if found is None else found.unionAll(lists)
-        if len(block) < QUERY_BLOCK:
-            break
-        after = int(ids[-1])
+    pick = lambda df: df.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("k"), F.col(vector).alias("v"))
+    candidates, asked = pick(vectors), pick(queries).groupBy("k").agg(F.min("v").alias("v"))
+    blocks, parts = (max(1, -(-df.count() // size)) for df, size in ((pick(queries), block), (candidates, part)))
+    own = lambda count: F.pmod(F.xxhash64("k"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    met = (asked.select(own(blocks).alias("i"), every(parts).alias("j"), F.lit(0).alias("kind"), "k", "v")
+           .unionAll(candidates.select(every(blocks).alias("i"), own(parts).alias("j"), F.lit(1).alias("kind"), "k", "v"))
+           .repartition("i", "j").sortWithinPartitions("i", "j", "kind"))
+    found = met.mapInArrow(lambda b: _meet(b, best, scale), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
             .select("query_id", "rank", "vec_id", "score"))

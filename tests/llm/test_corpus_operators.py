@@ -176,13 +176,14 @@ def test_search_finds_the_exact_best(spark):
     vectors = [(i, [float(v) for v in rng.integers(-4, 5, 6) / 256]) for i in range(300)]
     odd = [(300, None), (301, [1.0, None]), (302, [float("nan")] * 6), (303, [0.5]), (304, []), (None, [0.1] * 6)]
     df = spark.createDataFrame(vectors + odd, "vec_id bigint, embedding array<double>").repartition(4)
-    found = collections.defaultdict(list)
-    for r in search.nearest(df, df.where("vec_id % 50 = 0 or vec_id = 303")).orderBy("query_id", "rank").collect():
-        found[r["query_id"]].append((r["vec_id"], r["score"]))
     usable = {i: np.pad(np.floor(256 * np.array(v)), (0, 6 - len(v))) for i, v in vectors + odd[3:5]}
-    for q in [*range(0, 300, 50), 303]:
-        scores = sorted((-int(usable[q] @ v), i) for i, v in usable.items() if i != q)[:5]
-        assert found[q] == [(i, -s) for s, i in scores]
+    for block, part in ((search.QUERY_BLOCK, search.PART), (2, 40)):  # also in many meetings
+        found = collections.defaultdict(list)
+        for r in search.nearest(df, df.where("vec_id % 50 = 0 or vec_id = 303"), block=block, part=part).orderBy("query_id", "rank").collect():
+            found[r["query_id"]].append((r["vec_id"], r["score"]))
+        for q in [*range(0, 300, 50), 303]:
+            scores = sorted((-int(usable[q] @ v), i) for i, v in usable.items() if i != q)[:5]
+            assert found[q] == [(i, -s) for s, i in scores]
     assert search.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
