@@ -92,10 +92,21 @@ def neighborhood_outlines(t: Tables) -> DataFrame:
     return spatial.outline_vertices(t.boundaries)
 
 
+def placed(t: Tables, *cols: str) -> DataFrame:
+    """`cols` of every located row with each neighborhood containing it; rows in none keep null names.
+
+    A filter on `cols` reaches the scan: the rows are the kept side of an outer join.
+    """
+    out = [*cols, "nhood_id", "neighborhood_name"]
+    if t.placed_incidents is not None:
+        return t.placed_incidents.select(*out)
+    located = t.incidents.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return spatial.overlay(located.select(*dict.fromkeys([*cols, "x", "y"])), t.boundaries).select(*out)
+
+
 def _viewport_overlay(t: Tables, label: str) -> DataFrame:
-    pts = only(t.incidents.select("pd_id", "category", "x", "y"), "category", [label]).where(in_viewport())
-    return spatial.overlay(pts.select("pd_id", "x", "y"), t.boundaries).select(
-        "pd_id", "x", "y", "nhood_id", "neighborhood_name")
+    rows = only(placed(t, "pd_id", "category", "x", "y"), "category", [label]).where(in_viewport())
+    return rows.select("pd_id", "x", "y", "nhood_id", "neighborhood_name")
 
 
 @job
@@ -109,30 +120,22 @@ def suspicious_overlay(t: Tables) -> DataFrame:
     return _viewport_overlay(t, "SUSPICIOUS OCC")
 
 
-def _located(t: Tables, *cols: str) -> DataFrame:
-    return t.incidents.select(*cols).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-
-
 @job
 def neighborhood_overlay(t: Tables) -> DataFrame:
     """Every located row with each neighborhood containing it; rows in none keep null names."""
-    return spatial.overlay(_located(t, "pd_id", "category", "x", "y"), t.boundaries).select(
-        "pd_id", "category", "x", "y", "nhood_id", "neighborhood_name")
+    return placed(t, "pd_id", "category", "x", "y")
 
 
 @job
 def neighborhood_category_counts(t: Tables) -> DataFrame:
     """(nhood_id, neighborhood_name, category, n) over the point-in-polygon matches."""
-    matched = spatial.overlay(_located(t, "category", "x", "y"), t.boundaries)
-    return (matched.groupBy("nhood_id", "neighborhood_name", "category").agg(F.count(F.lit(1)).alias("n"))
-            .select("nhood_id", "neighborhood_name", "category", "n"))
+    return placed(t, "category").groupBy("nhood_id", "neighborhood_name", "category").agg(F.count(F.lit(1)).alias("n"))
 
 
 @job
 def neighborhood_arrest_shares(t: Tables) -> DataFrame:
     """(nhood_id, neighborhood_name, rows, arrested, share) per neighborhood, unmatched rows as null."""
-    matched = spatial.overlay(_located(t, "resolution", "x", "y"), t.boundaries)
-    return (matched.groupBy("nhood_id", "neighborhood_name")
+    return (placed(t, "resolution").groupBy("nhood_id", "neighborhood_name")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(is_arrested("resolution")).alias("arrested"))
             .withColumn("share", F.col("arrested").cast("double") / F.col("rows")))

@@ -52,17 +52,20 @@ def period_comparison(t: Tables, as_of: dt.date | None = None) -> DataFrame:
     to date, compared with those that end on the same day a year earlier.
     """
     current = current_versions(t.incidents.select("pd_id", "reported_at", "date_text", "district", "category"))
-    dated = current.select("district", "category", parse_date("date_text").alias("day")).where("day is not null")
-    last = as_of or dated.agg(F.max("day")).first()[0]
+    path = run_folder(t.spark, "incidents_per_day")
+    (current.groupBy(parse_date("date_text").alias("day"), "district", "category").agg(F.count(F.lit(1)).alias("n"))
+     .where("day is not null").write.parquet(path))
+    daily = t.spark.read.parquet(path)
+    last = as_of or daily.agg(F.max("day")).first()[0]
     now = F.lit(last).cast("date")
     before = F.add_months(now, -12)
     kinds = {"last_28_days": lambda end: F.date_sub(end, 27), "year_to_date": lambda end: F.trunc(end, "year")}
     inside = lambda start, end: F.col("day").between(start(end), end)
     marks = F.array(*[F.struct(F.lit(name).alias("period"), inside(start, now).alias("new"), inside(start, before).alias("old"))
                       for name, start in kinds.items()])
-    counted = (dated.select("district", "category", F.explode(marks).alias("m")).where("m.new or m.old")
-               .groupBy("m.period", "district", "category")
-               .agg(F.count_if("m.new").alias("current"), F.count_if("m.old").alias("previous")))
+    number = lambda mark: F.sum(F.when(F.col(mark), F.col("n")).otherwise(0))
+    counted = (daily.select("district", "category", "n", F.explode(marks).alias("m")).where("m.new or m.old")
+               .groupBy("m.period", "district", "category").agg(number("m.new").alias("current"), number("m.old").alias("previous")))
     change = (F.col("current") - F.col("previous")).cast("double") / F.col("previous")
     return counted.withColumn("change", F.when(F.col("previous") > 0, change))
 

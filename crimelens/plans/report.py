@@ -76,7 +76,8 @@ REPORT_COLUMNS = ("pd_id", "incident_num", "category", "day_of_week", "date_text
 def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persist: bool = False) -> DataFrame:
     """Write every report table under `path` and return (table_name, rows, path) per table.
 
-    Everything counted by a calendar part comes from one table made in a single scan. By
+    Everything counted by a calendar part comes from one table made in a single scan, and
+    incidents are matched with neighborhoods once for all analyses that need them. By
     default every other analysis scans the parquet source itself: each reads only its own
     two to four columns with its filters pushed into the scan, which a cached copy
     would block. `persist=True` keeps the report's columns in executor memory and disk
@@ -91,7 +92,7 @@ def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persis
     names = [n for n in REPORT_TABLES if n != "late_report_counts" or "reported_at" in narrow.columns]
     if persist:
         narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = run_folder(spark, "calendar_counts")
+    counts, matched = run_folder(spark, "calendar_counts"), run_folder(spark, "placed_incidents")
 
     def write(name: str, tables: Tables) -> tuple[str, int, str]:
         out = f"{path}/{name}"
@@ -101,7 +102,8 @@ def insight_report(t: Tables, path: str | None = None, parallel: int = 4, persis
     try:
         tables = t.replace(incidents=narrow, boundaries=t.boundaries)
         calendar.calendar_counts(tables).write.parquet(counts)
-        tables = tables.replace(calendar_counts=spark.read.parquet(counts))
+        maps.placed(tables, "pd_id", "category", "resolution", "x", "y").write.parquet(matched)
+        tables = tables.replace(calendar_counts=spark.read.parquet(counts), placed_incidents=spark.read.parquet(matched))
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             written = list(pool.map(lambda name: write(name, tables), names))
     finally:

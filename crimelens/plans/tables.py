@@ -51,6 +51,11 @@ class Tables:
         """Counts by calendar part and category, if they were made beforehand."""
         return self._frames.get("calendar_counts")
 
+    @property
+    def placed_incidents(self) -> DataFrame | None:
+        """Located incidents with the neighborhoods containing them, if they were matched beforehand."""
+        return self._frames.get("placed_incidents")
+
     def within(self, df: DataFrame, *set_names: str) -> DataFrame:
         """Rows of `df` whose category is in the named sets; all rows if none is named."""
         return in_category_sets(df, self.category_sets, set_names) if set_names else df

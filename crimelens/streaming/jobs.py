@@ -22,7 +22,7 @@ from crimelens.workspace import run_folder
 
 
 FILES_PER_BATCH = 100
-COMPACT_EVERY = 16  # batches after which the upsert target's changes are merged
+COMPACT_EVERY = 16  # batches, or blocks of them, whose changes the upsert job merges into one block
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -147,11 +147,19 @@ def stream_daily_district_counts(spark: SparkSession, folder: str, output: str |
     return versioned.read_snapshot(spark, f"{output}/closed", schema)
 
 
-def _merged(spark: SparkSession, output: str, schema, batch_id: int | None = None) -> DataFrame:
-    """The upsert target: its last merged state and the changes since, the latest version of each offense winning."""
-    base = versioned.latest_before(spark, f"{output}/merged", batch_id)
-    changes = versioned.read_all_batches(spark, f"{output}/changes", schema, after=base)
-    return current_versions(versioned.read_snapshot(spark, f"{output}/merged", schema, batch_id).unionByName(changes))
+def _blocks(spark: SparkSession, output: str, start: int, end: int, below: int | None = None) -> list[str]:
+    """The fewest folders that hold the changes of the batches from `start` up to `end`, none of `below` batches or more."""
+    done, size = {}, 1
+    while size <= end - start and (below is None or size < below):
+        done[size] = set(versioned.committed_versions(spark, f"{output}/changes_{size}"))
+        size *= COMPACT_EVERY
+    found = []
+    while end > start:
+        size = max((s for s, ids in done.items() if end % s == 0 and end - s >= start and end - 1 in ids), default=0)
+        if size:
+            found.append(versioned.version_path(f"{output}/changes_{size}", end - 1))
+        end -= size or 1
+    return found
 
 
 def merge_incident_updates(spark: SparkSession, folder: str, output: str | None = None,
@@ -159,21 +167,27 @@ def merge_incident_updates(spark: SparkSession, folder: str, output: str | None
                            source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """Upsert streamed record versions into a pd_id-keyed table; an older version never wins.
 
-    Each micro-batch writes only its own latest versions; every COMPACT_EVERY batches they are
-    merged into the table's last state. Replaying a batch or rerunning the same input
-    yields the same table.
+    Each micro-batch writes only its own latest versions. Every COMPACT_EVERY batches their changes
+    are merged into one block, as many such blocks into a larger one, and so on, so that a row is
+    written again only as often as the logarithm of the number of batches. Reading merges the
+    few largest blocks. Replaying a batch or rerunning the same input yields the same table.
     """
     output, checkpoint = _folders(spark, "merge_incident_updates", output, checkpoint)
     rows = _source(spark, folder, source, "incidents", files_per_batch)
+    latest = lambda paths: current_versions(spark.read.schema(rows.schema).parquet(*paths))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = current_versions(batch)
-        versioned.write_snapshot(latest, f"{output}/changes", batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            versioned.write_snapshot(_merged(spark, output, latest.schema, batch_id), f"{output}/merged", batch_id)
+        versioned.write_snapshot(current_versions(batch).select(rows.columns), f"{output}/changes_1", batch_id)
+        end, size = batch_id + 1, COMPACT_EVERY
+        while end % size == 0:
+            versioned.write_snapshot(latest(_blocks(spark, output, end - size, end, size)), f"{output}/changes_{size}", batch_id)
+            size *= COMPACT_EVERY
 
     q = _run(rows, handle, checkpoint, "append", trigger_once, "merge_incident_updates")
-    return _merged(spark, output, rows.schema) if trigger_once else q
+    if not trigger_once:
+        return q
+    last = versioned.latest_before(spark, f"{output}/changes_1")
+    return current_versions(spark.createDataFrame([], rows.schema)) if last is None else latest(_blocks(spark, output, 0, last + 1))
 
 
 def stream_ingest_extracts(spark: SparkSession, folder: str, output: str | None = None,
@@ -181,8 +195,8 @@ def stream_ingest_extracts(spark: SparkSession, folder: str, output: str | None
                            source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """Parse extract lines as they arrive; append typed rows and quarantine bad lines.
 
-    Header lines are kept in a versioned table; a data line whose file header has not
-    arrived yet waits in a pending table and is parsed in the batch that brings it.
+    Each batch appends the headers it brings. A data line whose file header has not arrived
+    yet is appended to a pending table and parsed in the batch that brings the header.
     Outputs of batch N go to their own folders, so a replay rewrites rather than repeats.
     When a finite stream ends, lines still without a header are listed in `output`/headerless.
     """
@@ -192,22 +206,24 @@ def stream_ingest_extracts(spark: SparkSession, folder: str, output: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("file_name", "line_no", "line")
-        headers = versioned.read_snapshot(spark, f"{output}/headers", line_schema, batch_id)
-        headers = headers.unionByName(batch.where(F.col("line_no") == 1)).dropDuplicates(["file_name"])
-        pending = versioned.read_snapshot(spark, f"{output}/pending", line_schema, batch_id)
-        data = pending.unionByName(batch.where(F.col("line_no") != 1))
-        parsed, quarantine, waiting = parse_extract_lines(data, headers=headers, keep_headerless=True)
+        known = versioned.read_all_batches(spark, f"{output}/headers", line_schema, before=batch_id)
+        new = batch.where(F.col("line_no") == 1).dropDuplicates(["file_name"]).join(known, "file_name", "left_anti")
+        versioned.write_snapshot(new, f"{output}/headers", batch_id)
+        new = spark.read.schema(line_schema).parquet(versioned.version_path(f"{output}/headers", batch_id))
+        pending = versioned.read_all_batches(spark, f"{output}/pending", line_schema, before=batch_id)
+        data = batch.where(F.col("line_no") != 1).unionByName(pending.join(new, "file_name", "left_semi"))
+        parsed, quarantine, waiting = parse_extract_lines(data, headers=known.unionByName(new), keep_headerless=True)
         versioned.write_snapshot(parsed, f"{output}/incidents", batch_id)
         versioned.write_snapshot(quarantine, f"{output}/quarantine", batch_id)
         versioned.write_snapshot(waiting, f"{output}/pending", batch_id)
-        versioned.write_snapshot(headers, f"{output}/headers", batch_id)
 
     q = _run(lines, handle, checkpoint, "append", trigger_once, "stream_ingest_extracts")
     if not trigger_once:
         return q
     last = versioned.latest_before(spark, f"{output}/pending")
     if last is not None:
-        waiting = versioned.read_snapshot(spark, f"{output}/pending", line_schema).withColumn("reason", F.lit("no header"))
+        pending, headers = (versioned.read_all_batches(spark, f"{output}/{name}", line_schema) for name in ("pending", "headers"))
+        waiting = pending.join(headers, "file_name", "left_anti").withColumn("reason", F.lit("no header"))
         versioned.write_snapshot(waiting, f"{output}/headerless", last)
     schema = spark.createDataFrame([], _parsed_schema()).schema
     return versioned.read_all_batches(spark, f"{output}/incidents", schema)

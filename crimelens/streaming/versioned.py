@@ -64,9 +64,9 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, batch_id))
 
 
-def read_all_batches(spark: SparkSession, path: str, schema, after: int | None = None) -> DataFrame:
-    """Union of every complete per-batch folder (for append-only outputs), or of those `after` a batch."""
-    ids = [v for v in committed_versions(spark, path) if after is None or v > after]
+def read_all_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Union of every complete per-batch folder (for append-only outputs), or of those `before` a batch."""
+    ids = [v for v in committed_versions(spark, path) if before is None or v < before]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[version_path(path, v) for v in ids])

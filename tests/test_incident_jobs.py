@@ -108,7 +108,8 @@ def test_report_of_a_csv_file_equals_the_single_analyses(spark, small_dir, scrat
     from_csv = given.replace(incidents=read_incident_csv(spark, f"{scratch}/csv"))
     report.insight_report(from_csv, path=f"{scratch}/report", persist=True)
     for analysis in (calendar.season_all, calendar.hour_top, calendar.month_top, calendar.day_of_month_top, calendar.weekday_top,
-                     calendar.weekday_vice, calendar.season_vice_alcohol, arrests.arrest_shares_high, maps.drug_density):
+                     calendar.weekday_vice, calendar.season_vice_alcohol, arrests.arrest_shares_high, maps.drug_density, maps.drug_overlay,
+                     maps.neighborhood_category_counts, maps.neighborhood_arrest_shares):
         written = spark.read.parquet(f"{scratch}/report/{analysis.__name__}")
         single = analysis(spark, small_dir)
         assert written.dtypes == single.dtypes and rows(written) == rows(single), analysis.__name__

@@ -78,3 +78,20 @@ def test_ingest_waits_for_a_header_that_arrives_later(spark, scratch, small_dir)
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)
     assert got.groupBy("file_name", "line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_changes_merge_into_growing_blocks(spark, scratch, monkeypatch):
+    """Eleven batches, two blocks merged into one at a time; every third one brings back older versions."""
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    want = {}
+    for i in range(11):
+        at = dt.datetime(2015, 1, 1 + (i if i % 3 else 0), i)
+        rows = [incident(101 + k, resolution=f"{i}", at=at) for k in (0, i % 4, 10 + i)]
+        for row in {r[0]: r for r in rows}.values():
+            want[row[0]] = max(want.get(row[0], (at, "")), (at, f"{i}"))
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"{i:02d}"))
+    merged = jobs.merge_incident_updates(spark, None, output=out, checkpoint=ckpt, source=os.path.join(landing, "*"), files_per_batch=1)
+    assert {r["pd_id"]: (r["reported_at"], r["resolution"]) for r in merged.collect()} == want
+    assert len(jobs._blocks(spark, out, 0, 11)) == 3
+    assert len(os.listdir(os.path.join(out, "changes_8"))) == 1
