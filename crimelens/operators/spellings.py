@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from crimelens.operators.near_repeats import METRES_PER_DEGREE
 
 MOST_EDITS = 2
+# Pairs of letters are counted in so many groups, so that their counts may be broadcast whatever the alphabet.
+GROUPS = 1 << 12
 
 
 def edits_allowed(length: Column) -> Column:
@@ -24,11 +26,11 @@ def _by_rare_pairs(names: DataFrame) -> DataFrame:
     """`names`, once for each of its rarest pairs of letters; start and end count as letters."""
     framed = F.concat(F.lit("^"), "name", F.lit("$"))
     pairs = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("name") + 1), lambda i: F.substr(framed, i, F.lit(2))))
-    pieces = names.select("*", F.explode(pairs).alias("pair"))
-    seen = pieces.groupBy("pair").agg(F.count(F.lit(1)).alias("seen"))
+    pieces = names.select("*", F.explode(pairs).alias("pair")).withColumn("group", F.pmod(F.hash("pair"), F.lit(GROUPS)))
+    seen = pieces.groupBy("group").agg(F.count(F.lit(1)).alias("seen"))
     rank = F.row_number().over(Window.partitionBy("spelling").orderBy("seen", "pair"))
-    ranked = pieces.join(seen, "pair").withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= 2 * edits_allowed(F.length("name")) + 1).drop("seen", "rank")
+    ranked = pieces.join(F.broadcast(seen), "group").withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= 2 * edits_allowed(F.length("name")) + 1).drop("group", "seen", "rank")
 
 
 def usual_spellings(names: DataFrame, path: str, ratio: int, metres: float) -> DataFrame:
@@ -38,10 +40,12 @@ def usual_spellings(names: DataFrame, path: str, ratio: int, metres: float) -> D
     equal, its rows `n` and its place `x`, `y` or null. The usual spelling has at least `ratio`
     times as many rows and lies within `metres`, if both places are known. Of several, the one
     with the fewest edits counts, then the most frequent, then the first by name. `path` is a
-    new folder for the index.
+    new folder for the names and their index.
     """
-    _by_rare_pairs(names.where(F.length("name") > 0)).write.parquet(path)
-    index = names.sparkSession.read.parquet(path)
+    spark = names.sparkSession
+    names.where(F.length("name") > 0).write.parquet(f"{path}/names")
+    _by_rare_pairs(spark.read.schema(names.schema).parquet(f"{path}/names")).write.parquet(f"{path}/index")
+    index = spark.read.parquet(f"{path}/index")
     usual = index.where(F.col("n") >= ratio).select(
         "numbers", "pair", *(F.col(c).alias(f"usual_{c}") for c in ("spelling", "name", "n", "x", "y")))
     across, up = METRES_PER_DEGREE
