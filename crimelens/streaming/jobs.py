@@ -22,6 +22,7 @@ from crimelens.workspace import run_folder
 
 
 FILES_PER_BATCH = 100
+ADDRESS_PARTS = 32  # into which the filings of each address are dealt
 COMPACT_EVERY = 16  # batches, or blocks of them, whose changes the upsert job merges into one block
 
 
@@ -247,7 +248,10 @@ def stream_address_bursts(spark: SparkSession, folder: str, output: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         versioned.write_snapshot(first(batch.where("address is not null")), f"{output}/filings", batch_id)
         touched = spark.read.schema(filings).parquet(versioned.version_path(f"{output}/filings", batch_id)).select("address").distinct()
-        known = first(versioned.read_all_batches(spark, f"{output}/filings", filings).join(touched, "address", "left_semi"))
+        # Matched by part, so that the filings of a busy address don't meet in one task.
+        parts = touched.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_PARTS - 1))))
+        filed = versioned.read_all_batches(spark, f"{output}/filings", filings).withColumn("part", F.pmod(F.hash("incident_num"), F.lit(ADDRESS_PARTS)))
+        known = first(filed.join(parts, ["address", "part"], "left_semi"))
         # An address without any alert left gets a row, too, which takes back earlier ones.
         alerts = touched.join(bursts(known, "address", "reported_at", least, hours), "address", "left")
         versioned.write_snapshot(alerts.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{output}/alerts", batch_id)
