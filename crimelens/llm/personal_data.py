@@ -218,9 +218,12 @@ def without_personal_data(docs: DataFrame, weights: np.ndarray | None, text: str
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: spans of each kind, a digest of those that patterns find, and all spans."""
+    """Per document: how many spans of each kind the patterns find, a digest of these, and all spans.
+
+    The counts and the digest don't depend on what the field learned, so they compare across tables.
+    """
     docs = load(spark, folder, "documents")
     found = find(docs, fit(docs))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("base", lambda s: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))

@@ -282,6 +282,17 @@ def test_personal_data_of_any_table(spark, scratch, empty):
     assert personal_data.fit(empty) is None and personal_data.find(empty, None).count() == 0
 
 
+def test_counts_of_personal_data_are_those_of_the_patterns(spark, scratch):
+    """What the field adds shows among all spans only. The numbers are made up for the test."""
+    rows = [(i, f"mail user.{i}@mail.example.com or +1 ({200 + i}) 555-{1000 + i}") for i in range(300)]
+    rows += [(300, "call 555-123-4567 now")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in personal_data.personal_data_spans(spark, scratch).collect()}
+    assert found[300]["spans"] == "phone:5:17" and found[300]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+    assert [found[300][f"n_{kind}"] for kind in personal_data.KINDS] == [0, 0, 0, 0]
+    assert [found[0][f"n_{kind}"] for kind in personal_data.KINDS] == [1, 0, 0, 1]
+
+
 def test_fingerprints_estimate_overlap(docs, rows, empty):
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(docs).collect()}
     same = collections.defaultdict(set)
