@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -38,11 +38,31 @@ def one_hot_stages(columns: list[str]) -> tuple[list, str]:
     return [*idx, enc, asm], "features"
 
 
+def combinations(rows: DataFrame, columns: list[str], label: str) -> DataFrame:
+    """(columns..., label, n): the distinct combinations of features and label, with their number of rows."""
+    return rows.groupBy(*columns, label).agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def fit_logistic(counted: DataFrame, columns: list[str], label: str, max_iter: int = 50, reg: float = 0.01,
+                 family: str = "auto") -> PipelineModel:
+    """The model that `combinations` stand for: the same as if it were fitted on their single rows.
+
+    `counted` is read several times: give a written table. Its variances are divided by less than the
+    number of rows less one, by the same factor for every feature, so the penalty on them is scaled back.
+    """
+    total, squares = counted.agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
+    if total and total > 1:
+        reg *= (total - squares / total) / (total - 1)
+    return logistic_pipeline(columns, label, max_iter, reg, family, weight="n").fit(counted)
+
+
 def logistic_pipeline(columns: list[str], label: str, max_iter: int = 50, reg: float = 0.01,
-                      family: str = "auto") -> Pipeline:
+                      family: str = "auto", weight: str | None = None) -> Pipeline:
     stages, feats = one_hot_stages(columns)
     lr = LogisticRegression(featuresCol=feats, labelCol=label, maxIter=max_iter, regParam=reg,
                             family=family, probabilityCol="probability", predictionCol="prediction")
+    if weight:
+        lr.setWeightCol(weight)
     return Pipeline(stages=[*stages, lr])
 
 

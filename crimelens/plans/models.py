@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ def _current(t: Tables) -> DataFrame:
     return t.spark.read.parquet(path)
 
 
+def _fit(train: DataFrame, columns: list[str], label: str, **options) -> PipelineModel:
+    """Each pass of the training reads the distinct combinations of features only, however many rows share them."""
+    path = run_folder(train.sparkSession, "model_combinations")
+    learning.combinations(train, columns, label).write.parquet(path)
+    return learning.fit_logistic(train.sparkSession.read.parquet(path), columns, label, **options)
+
+
 @job
 def arrest_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
     """Held-out predictions of arrest from category, district, weekday, hour and map cell.
@@ -40,7 +48,7 @@ def arrest_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
     rows = learning.incident_features(_current(t)).withColumn(
         "arrested", is_arrested("resolution").cast("double"))
     train, test = learning.time_split(rows, train_share=train_share)
-    model = learning.logistic_pipeline(ARREST_FEATURES, "arrested", family="binomial").fit(train)
+    model = _fit(train, ARREST_FEATURES, "arrested", family="binomial")
     scored = model.transform(test)
     return scored.select(
         "pd_id", "reported_at", F.col("arrested").cast("int").alias("arrested"),
@@ -62,8 +70,7 @@ def category_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
     labeler = StringIndexer(inputCol="category", outputCol="label").fit(rows)
     rows = labeler.transform(rows)
     train, test = learning.time_split(rows, train_share=train_share)
-    model = learning.logistic_pipeline(CATEGORY_FEATURES, "label", family="multinomial", max_iter=40,
-                                       reg=0.1).fit(train)
+    model = _fit(train, CATEGORY_FEATURES, "label", family="multinomial", max_iter=40, reg=0.1)
     scored = model.transform(test)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labeler.labels)
     probs = vector_to_array("probability")

@@ -4,8 +4,10 @@ import math
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from crimelens.operators import learning
 from crimelens.plans import models, sketches
 
 
@@ -95,3 +97,16 @@ def test_kmeans_centres_are_means_of_their_points(spark, mid_dir):
         mine = pts[nearest == i]
         if len(mine):
             assert abs(mine.x.mean() - x) < 1e-3 and abs(mine.y.mean() - y) < 1e-3
+
+
+def test_counted_combinations_give_the_same_model(spark, scratch):
+    rows = [(h, d, float((3 * h + 5 * len(d) + i) % 7 > 3)) for i in range(40) for h in "0123" for d in ("A", "BB") for h in [int(h)]]
+    rows = spark.createDataFrame(rows, "hour int, district string, label double").selectExpr("string(hour) AS hour", "district", "label")
+    learning.combinations(rows, ["hour", "district"], "label").write.parquet(f"{scratch}/counted")
+    counted = spark.read.parquet(f"{scratch}/counted")
+    assert counted.count() == 16 and counted.agg({"n": "sum"}).first()[0] == 320
+    places = rows.select("hour", "district").distinct()
+    scores = lambda model: {r[:2]: r["probability"][1] for r in model.transform(places).select("hour", "district", "probability").collect()}
+    want = scores(learning.logistic_pipeline(["hour", "district"], "label").fit(rows))
+    found = scores(learning.fit_logistic(counted, ["hour", "district"], "label"))
+    assert found == pytest.approx(want, abs=1e-6)
