@@ -37,7 +37,8 @@ def neighbours(points: DataFrame, cell: Sequence[Column]) -> DataFrame:
     left = points.select(F.struct("*").alias("a"), F.explode(F.array(*[
         F.struct(key(step).alias("cell"), F.lit(step == own).alias("own")) for step in ahead])).alias("to"))
     right = points.select(F.struct("*").alias("b"), key(own).alias("cell"))
-    met = left.join(right, F.col("to.cell") == F.col("cell")).where(~F.col("to.own") | (F.col("a") <= F.col("b")))
+    # Files of points are far smaller than the rows they hold, so no side may be broadcast by its estimated size.
+    met = left.hint("merge").join(right, F.col("to.cell") == F.col("cell")).where(~F.col("to.own") | (F.col("a") <= F.col("b")))
     n, m = F.col("a.n"), F.col("b.n")
     return met.select("a", "b", F.when(F.col("a") == F.col("b"), F.expr("a.n * (a.n - 1) div 2")).otherwise(n * m).alias("pairs"))
 

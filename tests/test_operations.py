@@ -5,8 +5,9 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from crimelens.operators.near_repeats import near_repeats
+from crimelens.operators.near_repeats import near_repeats, neighbours
 from crimelens.plans import operations as ops
 from crimelens.plans import report
 from crimelens.plans.tables import Tables
@@ -87,3 +88,11 @@ def test_near_pairs_meet_by_cell(spark):
     assert "NestedLoop" not in made._jdf.queryExecution().executedPlan().toString()
     pairs = {(r["max_metres"], r["max_days"]): r["pairs"] for r in made.collect() if r["pairs"]}
     assert pairs == {(100, 7): 40, (300, 14): 39 * 4}
+
+
+def test_no_points_are_broadcast_to_find_near_pairs(spark):
+    """Even a small table of points may stand for many rows, so both sides of the join are shuffled."""
+    points = spark.createDataFrame([(i, 1) for i in range(50)], "day int, n long")
+    met = neighbours(points, [F.floor(F.col("day") / 10)])
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.count() == 50 + 10 * 9 // 2 * 5 + 4 * 100
