@@ -35,6 +35,21 @@ def failed_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> Column:
     return F.filter(F.array(*[F.when(failed, F.lit(name)) for name, failed in rules]), lambda r: r.isNotNull())
 
 
+def write_unsorted(df: DataFrame, path: str, column: str, values: int) -> None:
+    """Write `df` partitioned by `column`, which has at most `values` values.
+
+    Each task keeps a file open for every value. Otherwise Spark sorts a task's rows by `column`
+    first, which holds them all in memory.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name, None)
+    conf.set(name, values)
+    try:
+        df.write.partitionBy(column).parquet(path)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def split_by_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """(passed, quarantined): rows failing no rule, unchanged; and failing rows with a `rules` array."""
     tagged = df.withColumn("rules", failed_rules(df, rules))

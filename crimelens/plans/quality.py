@@ -27,7 +27,7 @@ def validate_incidents(t: Tables, path: str | None = None) -> DataFrame:
     inc = t.incidents.withColumn("incident_date", parse_date("date_text"))
     rules = quality.incident_rules(t.labels(*TIERS), date=F.col("incident_date"))
     checked = inc.withColumn("rules", quality.failed_rules(inc, rules)).drop("incident_date")
-    checked.withColumn("passed", F.size("rules") == 0).write.partitionBy("passed").parquet(path)
+    quality.write_unsorted(checked.withColumn("passed", F.size("rules") == 0), path, "passed", 2)
     return t.spark.read.schema(checked.schema.add("passed", "boolean")).parquet(path).where("not passed").select("pd_id", "reported_at", F.explode("rules").alias("rule"))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crimelens.operators import clusters, spatial
+from crimelens.operators import quality as checks
 from crimelens.plans import arrests, calendar, maps, quality, records, report
 from crimelens.plans.tables import Tables
 from crimelens.sources import read_incident_csv, tables
@@ -113,3 +114,14 @@ def test_report_of_a_csv_file_equals_the_single_analyses(spark, small_dir, scrat
         written = spark.read.parquet(f"{scratch}/report/{analysis.__name__}")
         single = analysis(spark, small_dir)
         assert written.dtypes == single.dtypes and rows(written) == rows(single), analysis.__name__
+
+
+def test_rows_are_written_by_value_without_a_sort(spark, scratch):
+    """Rows keep their order within each file, and the session keeps its settings."""
+    before = dict(spark.sparkContext.getConf().getAll()), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "id % 3 = 0 AS passed")
+    checks.write_unsorted(rows, f"{scratch}/rows", "passed", 2)
+    for passed in (True, False):
+        ids = [r["id"] for r in spark.read.parquet(f"{scratch}/rows/passed={str(passed).lower()}").collect()]
+        assert ids == [i for i in range(1000) if (i % 3 == 0) == passed]
+    assert before == (dict(spark.sparkContext.getConf().getAll()), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None))
