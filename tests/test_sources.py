@@ -1,14 +1,18 @@
 """Readers: CSV round trip by header name, GeoJSON files, and a Python date parser agreeing with the native one."""
 
+import collections
 import datetime as dt
 import json
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udf
 
 from crimelens.functions import parse_date
 from crimelens.sources import read_geojson_file, read_incident_csv
+from crimelens.sources.csv_files import records
 from crimelens.sources.tables import read_incidents
 
 HEADER = {"incident_num": "IncidntNum", "category": "Category", "descript": "Descript", "day_of_week": "DayOfWeek",
@@ -55,3 +59,25 @@ def test_python_parser_agrees_with_native_parser(spark, small_dir):
     inc = read_incidents(spark, small_dir).where(F.col("date_text").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"))
     diff = inc.where(~parse_date("date_text").eqNullSafe(strptime_date("date_text")))
     assert diff.count() == 0
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_files_with_line_breaks_are_read_in_parts(spark, scratch, end):
+    """Records that reach over one or many parts come back whole. The rows are made up for the test."""
+    rng = random.Random(7)
+    texts = ["plain", 'a ""quoted"" word', "two" + end + "lines", "\n\n", "x" * 900 + "\n" + "y" * 900, "", " é ", "\rlone", "a,b"]
+    for name in "ab":
+        rows = [f'{i},"{rng.choice(texts)}",{name}' for i in range(400)] + ["IncidntNum,Descript,Category"]
+        with open(f"{scratch}/{name}.csv", "w", newline="", encoding="utf-8") as f:
+            f.write(end.join(['IncidntNum,Descript,Category', *rows, ""]))
+    whole = spark.read.csv(scratch, header=True, escape='"', multiLine=True)
+    want = collections.Counter((r[0] if r[0].isdigit() else None, r[1], r[2]) for r in whole.collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        found = read_incident_csv(spark, scratch, multi_line=True)
+        assert records(spark, scratch).rdd.getNumPartitions() > 100
+        got = collections.Counter((r[0] if r[0] is None else str(r[0]), r[1], r[2]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(got.values()) == 802 and got == want
