@@ -24,8 +24,9 @@ def nearest_earlier_incidents(t: Tables, k: int = 3, days: int = 28) -> DataFram
     before; of those equally near the latest, then the smallest number. Counts current records
     with a date and a place on the map, an incident by its first such offense of the category.
     """
-    current = current_versions(t.incidents.select("pd_id", "reported_at", "incident_num", "category", "date_text", "x", "y"))
-    kept = current.withColumn("day", parse_date("date_text")).where(in_viewport() & F.expr("day is not null and category is not null"))
+    day = parse_date("date_text").alias("day")
+    current = current_versions(t.incidents.select("pd_id", "reported_at", "incident_num", "category", day, "x", "y"))
+    kept = current.where(in_viewport() & F.expr("day is not null and category is not null"))
     first = kept.groupBy(F.col("category").alias("kind"), F.col("incident_num").alias("id")).agg(
         F.min(F.struct("pd_id", "x", "y", "day")).alias("e"))
     found = nearest_earlier(first.select("kind", "id", "e.x", "e.y", "e.day"), run_folder(t.spark, "nearest_earlier"), k, days)

@@ -6,8 +6,10 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from crimelens.operators import nearest
 from crimelens.operators.nearest import nearest_earlier
 from crimelens.operators.shifts import best_cuts
 from crimelens.plans import series
@@ -36,6 +38,32 @@ def test_nearest_earlier_at_one_busy_place(spark, scratch):
     assert all(r["earlier_id"] == (r["id"] // 100 - 1) * 100 + r["rank"] - 1 and r["days"] == 1 for r in found)
 
 
+def test_nearest_earlier_writes_each_event_once(spark, scratch):
+    """Places that find too few events nearby are not written and sent again for each wider search."""
+    start = dt.date(2015, 3, 1)
+    rows = [("A", i, -122.5 + 0.0007 * (i * 37 % 200), 37.71 + 0.0005 * (i * 91 % 200), start + dt.timedelta(i % 50)) for i in range(400)]
+    events = spark.createDataFrame(rows, "kind string, id long, x double, y double, day date")
+    assert nearest_earlier(events, f"{scratch}/sparse").count() > 1000
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/sparse")
+    assert written.count() == len(rows)
+
+
+@pytest.mark.parametrize("spread", [0.0, 1e-4, 0.05])
+def test_nearest_earlier_equals_exhaustive_search(monkeypatch, spread):
+    """Crowded and lonely places, one far away, equal distances, and more pairs than are compared at once."""
+    monkeypatch.setattr(nearest, "PAIRS", 64)
+    rng, n, k, days = np.random.default_rng(3), 300, 3, 10
+    x, y = -122.4 + spread * rng.integers(-4, 5, n) ** 3 / 64, 37.7 + spread * rng.integers(-4, 5, n) / 4
+    x[7], day, ids = -121.0, rng.integers(16000, 16040, n).astype(np.int32), rng.permutation(n)
+    events = pa.table({"kind": ["A"] * n, "id": ids, "x": x, "y": y, "day": day, "asks": np.arange(n) % 2 == 0})
+    found = {(r["x"], r["y"], r["day"]): [tuple(e.values()) for e in r["near"]] for r in nearest._search(events, k, days).to_pylist()}
+    for i in range(0, n, 2):
+        metres = np.sqrt((88_000 * (x[i] - x)) ** 2 + (111_000 * (y[i] - y)) ** 2)
+        earlier = np.flatnonzero((day < day[i]) & (day >= day[i] - days))
+        want = sorted((metres[j], day[i] - day[j], ids[j]) for j in earlier)[:k]
+        assert found.get((x[i], y[i], day[i]), []) == [(e, m, d) for m, d, e in want]
+
+
 def test_no_incidents(spark, small_dir):
     tables = Tables(spark, small_dir)
     none = tables.replace(incidents=tables.incidents.where("false"))
