stream_address_bursts: events are shuffled once to find alerts

Symptom: the address alert job wrote 370 MB of shuffle and read 496 MB over 75 MB of incidents.
Evidence: events were shuffled by place and time, again by place and day, and their window ran twice to join each day with the end of the one before; filings matched by address and part were shuffled again to drop repeats.
Fix: one window by place and day finds busy times, and only a day's last event and possible alerts go on to a window by place. Repeats are dropped within the parts already matched, and a first batch is not matched with itself.
Effect: at 1 GB of input CPU 1448 -> 849 s, shuffle 6.60 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.87 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 512 MB; at 6 GB of input CPU 19493 -> 10498 s, shuffle 96.61 -> 54.18 GB, spill 0.00 -> 0.00 GB, read 11.38 -> 11.26 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 705 -> 780 MB; with hot keys, at 1 GB of input CPU 2010 -> 1113 s, shuffle 6.74 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.92 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 579 MB.

@@ -10,21 +10,24 @@ def bursts(events: DataFrame, place: str, at: str, least: int = 3, hours: int =
     """(place, alert_at, incidents): times at which a place gets busy, having at least `least` events in the last `hours`.
 
     A place that is busy already raises no further alert until an event finds it quiet again.
-    Times are cut into spans no shorter than the window, so that a place with very many events
-    is spread over tasks: each span also gets the events of the one before, and learns from
-    the last earlier span whether the place was busy.
+    Events without a place or a time are left out. Times are cut into spans no shorter than the
+    window, so that a place with very many events is spread over tasks: each span also gets the
+    events of the one before. Of each span, only its last event and those that may raise an alert
+    go on to learn whether the place was busy at the end of an earlier span.
     """
     days = -(-hours // 24)
-    span = F.floor(F.date_diff(F.to_date(at), F.lit("1970-01-01").cast("date")) / days)
-    counted = events.groupBy(F.col(place).alias("place"), F.col(at).alias("at")).agg(F.count(F.lit(1)).alias("n"), F.any_value(span).alias("own"))
-    spread = counted.withColumn("span", F.explode(F.array("own", F.col("own") + 1)))
+    own = F.floor(F.date_diff(F.to_date("at"), F.lit("1970-01-01").cast("date")) / days)
+    placed = events.select(F.col(place).alias("place"), F.col(at).alias("at")).where("place is not null and at is not null")
+    spread = placed.withColumn("span", F.explode(F.array(own, own + 1)))
     # The window leaves out an event exactly `hours` ago.
     recent = f"RANGE BETWEEN INTERVAL '{(hours - 1) // 24} {(hours - 1) % 24}:59:59.999999' DAY TO SECOND PRECEDING AND CURRENT ROW"
-    summed = spread.withColumn("incidents", F.expr(f"sum(n) OVER (PARTITION BY place, span ORDER BY at {recent})")).where("span = own")
-    busy = summed.select("place", "span", "at", "incidents", (F.col("incidents") >= least).alias("busy"))
-    spans = busy.groupBy("place", "span").agg(F.max_by("busy", "at").alias("busy"))
-    carried = spans.select("place", "span", F.lag("busy").over(Window.partitionBy("place").orderBy("span")).alias("carried"))
-    before = F.lag("busy").over(Window.partitionBy("place", "span").orderBy("at"))
-    started = busy.withColumn("before", before).join(carried, ["place", "span"])
-    return started.where(F.col("busy") & ~F.coalesce("before", "carried", F.lit(False))).select(
-        F.col("place").alias(place), F.col("at").alias("alert_at"), "incidents")
+    summed = spread.withColumn("incidents", F.expr(f"count(*) OVER (PARTITION BY place, span ORDER BY at {recent})"))
+    # An event of the span before may have more events ahead of it than are seen here, so it is never known to be quiet.
+    busy = summed.withColumn("own", F.col("span") == own).withColumn("busy", F.when(F.col("incidents") >= least, True).when(F.col("own"), False))
+    in_span = Window.partitionBy("place", "span").orderBy("at")
+    seen = busy.withColumns({"before": F.lag("busy").over(in_span), "after": F.lead("busy").over(in_span)}).where("own")
+    edges = seen.where(F.col("after").isNull() | (F.col("busy") & ~F.coalesce("before", F.lit(False)))).select("place", "at", "incidents", "busy", "before")
+    # Of events at the same time, one without `before` is the first of its span and comes first here, too.
+    carried = F.lag("busy").over(Window.partitionBy("place").orderBy("at", "before"))
+    started = edges.withColumn("carried", carried).where(F.col("busy") & ~F.coalesce("before", "carried", F.lit(False)))
+    return started.select(F.col("place").alias(place), F.col("at").alias("alert_at"), "incidents")

@@ -243,15 +243,17 @@ def stream_address_bursts(spark: SparkSession, folder: str, output: str | None =
     output, checkpoint = _folders(spark, "stream_address_bursts", output, checkpoint)
     rows = _source(spark, folder, source, "incidents", files_per_batch).select("address", "incident_num", "reported_at")
     filings = "address string, incident_num bigint, reported_at timestamp_ntz"
-    first = lambda df: df.groupBy("address", "incident_num").agg(F.min("reported_at").alias("reported_at"))
+    first = lambda df, *keys: df.groupBy("address", *keys, "incident_num").agg(F.min("reported_at").alias("reported_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versioned.write_snapshot(first(batch.where("address is not null")), f"{output}/filings", batch_id)
-        touched = spark.read.schema(filings).parquet(versioned.version_path(f"{output}/filings", batch_id)).select("address").distinct()
-        # Matched by part, so that the filings of a busy address don't meet in one task.
-        parts = touched.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_PARTS - 1))))
-        filed = versioned.read_all_batches(spark, f"{output}/filings", filings).withColumn("part", F.pmod(F.hash("incident_num"), F.lit(ADDRESS_PARTS)))
-        known = first(filed.join(parts, ["address", "part"], "left_semi"))
+        known = spark.read.schema(filings).parquet(versioned.version_path(f"{output}/filings", batch_id))
+        touched = known.select("address").distinct()
+        if versioned.latest_before(spark, f"{output}/filings", batch_id) is not None:
+            # Matched and reduced by part, so that the filings of a busy address don't meet in one task and are shuffled once.
+            parts = touched.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_PARTS - 1))))
+            filed = versioned.read_all_batches(spark, f"{output}/filings", filings).withColumn("part", F.pmod(F.hash("incident_num"), F.lit(ADDRESS_PARTS)))
+            known = first(filed.join(parts, ["address", "part"], "left_semi"), "part")
         # An address without any alert left gets a row, too, which takes back earlier ones.
         alerts = touched.join(bursts(known, "address", "reported_at", least, hours), "address", "left")
         versioned.write_snapshot(alerts.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{output}/alerts", batch_id)

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import os
+import random
 import re
 
 import pytest
@@ -68,6 +69,31 @@ def test_alerts_start_when_a_place_gets_busy(spark):
     assert found == [("a", hour(2), 3), ("a", hour(28), 3), ("c", hour(5), 3), ("c", hour(400), 3)]
 
 
+def test_finding_alerts_shuffles_events_once(spark):
+    """A first shuffle by place and day, and one by place for what is left; null places and times raise no alert."""
+    hour = lambda h: dt.datetime(2015, 1, 1) + dt.timedelta(hours=h)
+    times = [("a", hour(h / 100)) for h in range(9000)] + [("a", None), (None, None), (None, hour(1))] * 3
+    rows = spark.createDataFrame(times, "place string, at timestamp_ntz")
+    assert [tuple(r) for r in bursts(rows, "place", "at").collect()] == [("a", hour(0.02), 3)]
+    assert bursts(rows, "place", "at")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("hours", [5, 24, 30])
+def test_alerts_of_random_times_match_a_plain_count(spark, hours):
+    rng = random.Random(hours)
+    start = dt.datetime(1969, 12, 20)
+    rows = [(p, start + dt.timedelta(hours=rng.randrange(24 * days))) for p, days in (("quiet", 200), ("mixed", 40), ("busy", 9)) for _ in range(150)]
+    want = []
+    for place in ("quiet", "mixed", "busy"):
+        times, was = [t for p, t in rows if p == place], False
+        for t in sorted(set(times)):
+            n = sum(t - dt.timedelta(hours=hours) < u <= t for u in times)
+            want += [(place, t, n)] if n >= 3 and not was else []
+            was = n >= 3
+    found = bursts(spark.createDataFrame(rows, "place string, at timestamp_ntz"), "place", "at", hours=hours).collect()
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_late_rows_correct_alerts(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
     hour = lambda h: dt.datetime(2015, 1, 1) + dt.timedelta(hours=h)
