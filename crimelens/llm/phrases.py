op11_collocations: one pass counts all phrases that the sample missed

Symptom: finding phrases took 922 CPU seconds a GB over 0.51 GB of documents and read every text seven times.
Evidence: after the full count, four more passes of about 48 task seconds each looked for phrases the sample had not proposed, each pass only one word longer than the last.
Fix: the full count already tells which phrases are rare, so a single pass now counts every longer phrase that may still be frequent.
Effect: at 0.6 GB of input CPU 1130 -> 593 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.45 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10408 -> 7702 s, shuffle 16.50 -> 16.37 GB, spill 13.05 -> 13.05 GB, read 42.60 -> 24.43 GB, longest task 89 -> 75 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 414 -> 348 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,9 +5,9 @@ method, a sample of the documents proposes phrases, and one pass over all docume
 exactly what the proposal cannot rule out: every single word, and every longer phrase whose
 first and last words but one are both proposed. Those are the proposed phrases and their
 negative border. If a phrase turns out frequent that was not proposed, longer phrases
-may have been passed over; it joins the proposal, and another pass counts what that newly
-admits. The passes end when nothing frequent is missing from the proposal, so the result
-does not depend on the sample.
+may have been passed over. One more pass then counts all that were, except those that hold
+a phrase already known to be rare. So the result does not depend on the sample, and the
+texts are read four times at most.
 
 Tasks look proposed phrases up in a bitmap of bounded size. Phrases that share a bit only let a
 few more be counted. Until the frequent ones are known, phrases travel as hashes; a last pass
@@ -103,6 +103,16 @@ def admitted(hashes: list[np.ndarray], size: int, bits: np.ndarray | None) -> np
     return known[:-1] & known[1:] & whole
 
 
+def passed_over(hashes: list[np.ndarray], bits: np.ndarray, frequent: np.ndarray) -> Iterator[np.ndarray]:
+    """For each number of words, whether a phrase may be frequent but was not admitted by `bits`; of those that were, `frequent` has the frequent ones."""
+    may = None
+    for size, values in enumerate(hashes, 1):
+        seen = admitted(hashes, size, bits)
+        may = values != 0 if size == 1 else may[:-1] & may[1:] & (values != 0)
+        yield may & ~seen
+        may &= ~seen | has(frequent, values)
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Language and lowered text of many documents at a time."""
     for batch in batches:
@@ -119,8 +129,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
                 yield name, b"\n".join(some)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndarray | None, before: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Hashes and counts of the phrases that `bits` admits and `before` did not; `inner` are those that a longer phrase may hold."""
+def _counted(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndarray | None, frequent: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Hashes and counts of the phrases that `bits` admits or, given the `frequent` ones of these, of those passed over; `inner` are those that a longer phrase may hold."""
     found, held = {True: [], False: []}, 0
 
     def flush():
@@ -132,12 +142,10 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, bits: np.ndarray |
 
     for name, text in _texts(batches):
         hashes = phrase_hashes(name, *pieces(text), longest)
-        for size in range(1, longest + 1):
-            if len(hashes[size - 1]):
-                new = admitted(hashes, size, bits)
-                new = new if before is None else new & ~admitted(hashes, size, before)
-                found[size < longest].append(hashes[size - 1][new])
-                held += len(found[size < longest][-1])
+        chosen = (admitted(hashes, size, bits) for size in range(1, longest + 1)) if frequent is None else passed_over(hashes, bits, frequent)
+        for size, new in enumerate(chosen, 1):
+            found[size < longest].append(hashes[size - 1][new])
+            held += len(found[size < longest][-1])
         if held > HELD:
             yield from flush()
             held = 0
@@ -183,11 +191,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     width = places(proposal.count())
     bits = bitmap(proposal, width)
     found = count(rows, longest, least, bits)
-    missing = found.where("inner").join(proposal, "h", "left_anti")
-    while not missing.isEmpty():
-        before, bits = bits, bits | bitmap(missing, width)
-        more = count(rows, longest, least, bits, before)
-        found, missing = found.unionAll(more), more.where("inner")
+    if not found.where("inner").join(proposal, "h", "left_anti").isEmpty():
+        found = found.unionAll(count(rows, longest, least, bits, bitmap(found, width)))
     # Phrases that share a hash were counted together; spelled out, each gets its own count.
     frequent = docs.sparkSession.sparkContext.broadcast(bitmap(found, width))
     named = rows.mapInArrow(lambda b: _named(b, longest, frequent.value), "lang string, size int, phrase string, n bigint")

@@ -57,6 +57,13 @@ def test_collocations_match_brute_force(spark, rows, sample):
     assert {r["lang"] for r in found} == {"en", "fr", "und"}
 
 
+def test_phrases_that_were_not_proposed_take_one_more_pass(spark, rows, monkeypatch):
+    tables, written = [], phrases.written
+    monkeypatch.setattr(phrases, "written", lambda df, name: tables.append(name) or written(df, name))
+    phrases.frequent_phrases(spark.createDataFrame(rows, SCHEMA), least=15, sample=1e-9)
+    assert tables == ["phrases"] * 3 + ["frequent_phrases"]  # the proposal, what it admits, what it passed over
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n, l, r = 3 * 10**11 + 7, 9 * 10**14 + 1, 4 * 10**11 + 3, 5 * 10**11 + 9
     row = spark.sql(f"SELECT {a}L a, {n}L total, {l}L l, {r}L r").selectExpr(f"{phrases.SCORE} AS score").first()
